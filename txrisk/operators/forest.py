@@ -52,33 +52,47 @@ def _leaf_share(stats: list[float]) -> float:
     return float(stats[1]) / total if total else 0.0
 
 
-def _tree_expr(tree: dict[int, dict], slots: list[Column]) -> Column:
-    def walk(node_id: int, depth: int) -> Column:
+def _double(v: float) -> str:
+    """An exact Spark SQL double literal."""
+    v = float(v)
+    if v != v or v in (float("inf"), float("-inf")):
+        raise ValueError(f"split value {v} is not a finite number")
+    return f"{v!r}".upper() + "D"
+
+
+def _tree_sql(tree: dict[int, dict], slots: list[str]) -> str:
+    def walk(node_id: int, depth: int) -> str:
         if depth > 64:
             raise ValueError("tree deeper than 64 levels")
         node = tree[node_id]
         if node["left_child"] == -1:
-            return F.lit(_leaf_share(node["impurity_stats"]))
+            return _double(_leaf_share(node["impurity_stats"]))
         x = slots[node["feature_index"]]
         if node["num_categories"] == -1:
-            goes_left = x <= F.lit(float(node["split_values"][0]))
+            goes_left = f"{x} <= {_double(node['split_values'][0])}"
         else:
-            goes_left = x.isin([float(v) for v in node["split_values"]])
-        return F.when(goes_left, walk(node["left_child"], depth + 1)).otherwise(
-            walk(node["right_child"], depth + 1)
-        )
+            goes_left = f"{x} IN ({', '.join(_double(v) for v in node['split_values'])})"
+        left = walk(node["left_child"], depth + 1)
+        right = walk(node["right_child"], depth + 1)
+        return f"CASE WHEN {goes_left} THEN {left} ELSE {right} END"
 
     return walk(0, 0)
 
 
-def forest_probability(trees: dict[int, dict[int, dict]], slots: list[Column] | None = None) -> Column:
-    """Mean leaf fraud share over the trees, as one Column expression."""
-    slots = slots or [F.col(s) for s in SLOT_COLS]
-    total = None
-    for tree_id in sorted(trees):
-        expr = _tree_expr(trees[tree_id], slots)
-        total = expr if total is None else total + expr
-    return total / F.lit(float(len(trees)))
+def forest_probability_sql(trees: dict[int, dict[int, dict]], slots: list[str] | None = None) -> str:
+    """Mean leaf fraud share over the trees, as one SQL expression over the slot columns.
+
+    Built as text and parsed once by Spark, so even a forest of thousands of
+    nodes costs a single call to turn into a Column.
+    """
+    slots = slots or [f"`{s}`" for s in SLOT_COLS]
+    parts = [f"({_tree_sql(trees[t], slots)})" for t in sorted(trees)]
+    return f"({' + '.join(parts)}) / {_double(len(trees))}"
+
+
+def forest_probability(trees: dict[int, dict[int, dict]], slots: list[str] | None = None) -> Column:
+    """Mean leaf fraud share over the trees, as a Column."""
+    return F.expr(forest_probability_sql(trees, slots))
 
 
 def feature_importance(nodes: DataFrame) -> DataFrame:

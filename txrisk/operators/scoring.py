@@ -11,7 +11,7 @@ scores a static DataFrame or a streaming one.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -46,6 +46,7 @@ class ForestScorer:
     type_labels: list[str]
     device_labels: list[str]
     trees: dict
+    _probability: Column | None = field(default=None, repr=False, compare=False)
 
     @classmethod
     def from_tables(cls, category_labels: DataFrame, forest_nodes: DataFrame) -> "ForestScorer":
@@ -64,13 +65,16 @@ class ForestScorer:
     def encode(self, df: DataFrame) -> DataFrame:
         return dicts.encode(df, *self.encoders())
 
+    def probability(self) -> Column:
+        if self._probability is None:
+            self._probability = forest.forest_probability(self.trees)
+        return self._probability
+
     def score(self, usable: DataFrame) -> DataFrame:
         """Add slots f0..f9, ``fraud_probability`` and ``prediction``."""
-        encoded = self.encode(usable)
-        with_slots = encoded.select("*", *slot_columns())
-        return with_slots.withColumn(
-            "fraud_probability", forest.forest_probability(self.trees)
-        ).withColumn("prediction", prediction_of())
+        with_slots = self.encode(usable).select("*", *slot_columns())
+        scored = with_slots.select("*", self.probability().alias("fraud_probability"))
+        return scored.select("*", prediction_of().alias("prediction"))
 
     def save(self, path: str) -> None:
         """Save dictionaries (an MLlib pipeline) and forest nodes, replacing ``path``."""
