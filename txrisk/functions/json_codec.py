@@ -93,14 +93,17 @@ def decode(df: DataFrame, value: str = "record_value",
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"},
     )
     staged = df.withColumn("_j", parsed)
-    typed, failures = [], []
-    for f in schema.fields:
+    # Typed values and their failure flags become columns first, so the status
+    # test reads them instead of repeating every conversion (keeping the
+    # generated code small enough to stay inside whole-stage code generation).
+    typed = []
+    for i, f in enumerate(schema.fields):
         v, bad = _typed(F.col(f"_j.`{f.name}`"), f.dataType)
-        typed.append((f.name, v))
-        failures.append(bad)
+        typed += [v.alias(f"_v{i}"), F.coalesce(bad, F.lit(False)).alias(f"_b{i}")]
+    staged = staged.select(*df.columns, "_j", *typed)
     any_bad = F.lit(False)
-    for bad in failures:
-        any_bad = any_bad | F.coalesce(bad, F.lit(False))
+    for i in range(len(schema.fields)):
+        any_bad = any_bad | F.col(f"_b{i}")
     status = (
         F.when(raw.isNull(), F.lit("empty"))
         .when(~valid | F.col("_j").isNull() | F.col(f"_j.{_CORRUPT}").isNotNull() | any_bad, F.lit("corrupt"))
@@ -108,8 +111,11 @@ def decode(df: DataFrame, value: str = "record_value",
     )
     staged = staged.withColumn("status", status)
     ok = F.col("status") == "ok"
-    return staged.select(
-        *[c for c in df.columns],
-        *[F.when(ok, v).alias(name) for name, v in typed],
-        "status",
+    record = F.struct(
+        *[F.when(ok, F.col(f"_v{i}")).alias(f.name) for i, f in enumerate(schema.fields)],
+        F.col("status"),
     )
+    # The typed fields leave through a generator (one struct, inlined).  A
+    # filter on them cannot be pushed below a generator, so later filters on
+    # decoded fields do not copy the whole JSON parse into every predicate.
+    return staged.select(*df.columns, F.inline(F.array(record)))

@@ -70,10 +70,20 @@ class ForestScorer:
             self._probability = forest.forest_probability(self.trees)
         return self._probability
 
-    def score(self, usable: DataFrame) -> DataFrame:
-        """Add slots f0..f9, ``fraud_probability`` and ``prediction``."""
+    def score(self, usable: DataFrame, only_where: Column | None = None) -> DataFrame:
+        """Add slots f0..f9, ``fraud_probability`` and ``prediction``.
+
+        With ``only_where``, rows failing it keep every column but get no score,
+        so one pass can carry scored and unscorable rows together.
+        """
         with_slots = self.encode(usable).select("*", *slot_columns())
-        scored = with_slots.select("*", self.probability().alias("fraud_probability"))
+        p = self.probability()
+        if only_where is not None:
+            p = F.when(only_where, p)
+        # The probability leaves through a generator so that a later filter on
+        # it (alerts only, say) stays above the forest instead of copying the
+        # whole forest expression into the predicate.
+        scored = with_slots.select("*", F.inline(F.array(F.struct(p.alias("fraud_probability")))))
         return scored.select("*", prediction_of().alias("prediction"))
 
     def save(self, path: str) -> None:

@@ -43,3 +43,29 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors (once per application).
+
+    Stages that run Python on executors (pandas functions, stateful stream
+    functions) import it there.  The package is zipped into the shared folder
+    and added with ``addPyFile``, as ``--py-files`` would at submit time.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _shipped:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = run_dir(spark, "package")
+    archive = shutil.make_archive(
+        f"{target.removeprefix('file:')}/txrisk", "zip",
+        root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir),
+    )
+    sc.addPyFile(archive)
+    _shipped.add(app)
