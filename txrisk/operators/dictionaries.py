@@ -12,15 +12,6 @@ from __future__ import annotations
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-DICTIONARY_SCHEMA = T.StructType(
-    [
-        T.StructField("label", T.StringType()),
-        T.StructField("frequency", T.LongType()),
-        T.StructField("label_index", T.IntegerType()),
-    ]
-)
 
 # Upper bound on the labels an uncapped dictionary may hold; the labels become
 # model state on the driver, so the size is checked before they are gathered.
@@ -37,26 +28,30 @@ def label_counts(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def fit_dictionary(df: DataFrame, column: str, cap: int | None = None) -> DataFrame:
+def fit_dictionary(df: DataFrame, column: str, cap: int | None = None,
+                   max_labels: int = MAX_LABELS) -> DataFrame:
     """Fit a dictionary over ``column``: (label, frequency, label_index).
 
     With a cap only the ``cap`` most frequent labels are kept; they are picked
     by a distributed top-k (each partition keeps its best ``cap``), so no more
     than ``cap`` rows per partition ever meet.  A kept label has the index it
-    would have without the cap.
+    would have without the cap.  Without a cap the number of distinct labels
+    is counted first and must stay within ``max_labels``: the labels become
+    model state, and ranking them happens in one task.
     """
     counts = label_counts(df, column)
     order = [F.desc("frequency"), F.asc("label")]
     if cap is not None:
-        top = counts.orderBy(*order).limit(cap)
-        ranked = top.withColumn(
-            "label_index", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int")
-        )
-        return ranked.select("label", "frequency", "label_index")
-    ordered = counts.orderBy(*order)
-    return ordered.rdd.zipWithIndex().map(
-        lambda pair: (pair[0]["label"], pair[0]["frequency"], int(pair[1]))
-    ).toDF(DICTIONARY_SCHEMA)
+        kept = counts.orderBy(*order).limit(cap)
+    else:
+        distinct = counts.count()
+        if distinct > max_labels:
+            raise ValueError(f"{column} has {distinct} distinct values; give the dictionary a cap")
+        kept = counts
+    ranked = kept.withColumn(
+        "label_index", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int")
+    )
+    return ranked.select("label", "frequency", "label_index")
 
 
 def dictionary_labels(dictionary: DataFrame, max_labels: int = MAX_LABELS) -> list[str]:

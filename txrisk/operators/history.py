@@ -30,16 +30,21 @@ def account_history_count(payments: DataFrame, slice_unit: str = SLICE_UNIT) ->
     ).distinct()
     # truncating a zone-less time keeps the order and needs no time zone
     sliced = rows.withColumn("_slice", F.date_trunc(slice_unit, "transaction_time"))
-    per_slice = sliced.groupBy("account_id", "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    inside = Window.partitionBy("account_id", "_slice").orderBy("transaction_time", "transaction_id")
+    # rows equal in (time, id) but different elsewhere share the rank of the first
+    # The narrow ranked rows are read twice (slice sizes, then the result), so
+    # they are checkpointed once; the wide input is scanned and de-duplicated once.
+    ranked = sliced.select(
+        "transaction_id", "account_id", "transaction_time", "_slice",
+        (F.rank().over(inside) - 1).alias("_rank"),
+    ).checkpoint()
+    per_slice = ranked.groupBy("account_id", "_slice").agg(F.count(F.lit(1)).alias("_n"))
     # one row per (account, slice): small next to the rows, and a hot account
     # has many of them, spread over tasks by the shuffle on account
     earlier = Window.partitionBy("account_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_slice.select(
         "account_id", "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    inside = Window.partitionBy("account_id", "_slice").orderBy("transaction_time", "transaction_id")
-    # rows equal in (time, id) but different elsewhere share the rank of the first
-    ranked = sliced.withColumn("_rank", F.rank().over(inside) - 1)
     return ranked.join(offsets, ["account_id", "_slice"]).select(
         "transaction_id",
         "account_id",

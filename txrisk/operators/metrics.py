@@ -42,8 +42,13 @@ def _range_bucket(buckets: int) -> Column:
 
 def cumulative_below(counts: DataFrame, buckets: int = RANGE_BUCKETS) -> DataFrame:
     """Add ``pos_below`` and ``neg_below`` (rows with a strictly lower score) and
-    the class totals ``pos_total`` and ``neg_total``."""
-    ranged = counts.withColumn("_range", _range_bucket(buckets))
+    the class totals ``pos_total`` and ``neg_total``.
+
+    The per-score table is read twice (range totals, then rows), so it is
+    checkpointed first: one row per distinct score, written once to the
+    shared checkpoint folder, instead of scoring the input twice.
+    """
+    ranged = counts.checkpoint().withColumn("_range", _range_bucket(buckets))
     totals = ranged.groupBy("_range").agg(
         F.sum("pos").alias("_range_pos"), F.sum("neg").alias("_range_neg")
     )

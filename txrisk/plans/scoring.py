@@ -28,9 +28,14 @@ def _scored(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame,
     return score_transactions(stored_scorer(spark, data_dir), tables.read_table(spark, data_dir, table))
 
 
-def _scored_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored, _ = _scored(spark, data_dir, "payments")
-    return scored.where(F.col("fraud_label").isin(0, 1))
+def _scored_labelled(spark: SparkSession, data_dir: str, test_only: bool = False) -> DataFrame:
+    # Row filters go before scoring: they reach the Parquet scan, and only the
+    # rows that count are scored.
+    rows = tables.read_table(spark, data_dir, "payments").where(F.col("fraud_label").isin(0, 1))
+    if test_only:
+        rows = _test_split(rows)
+    scored, _ = score_transactions(stored_scorer(spark, data_dir), rows)
+    return scored
 
 
 def _test_split(df: DataFrame) -> DataFrame:
@@ -145,7 +150,7 @@ def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quality on labelled rows
 
 def _holdout_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.score_counts(_test_split(_scored_labelled(spark, data_dir)))
+    return metrics.score_counts(_scored_labelled(spark, data_dir, test_only=True))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
