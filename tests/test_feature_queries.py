@@ -1,4 +1,4 @@
-"""Feature, dictionary, assembly and split queries against their reference SQL."""
+"""Feature, dictionary, assembly and split queries against their expected SQL."""
 
 import pytest
 

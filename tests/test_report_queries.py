@@ -1,4 +1,4 @@
-"""Report queries against reference SQL, and approximate ones against exact values."""
+"""Report queries against expected SQL, and approximate ones against exact values."""
 
 import math
 

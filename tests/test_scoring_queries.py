@@ -1,4 +1,4 @@
-"""Scoring and quality queries against their reference SQL."""
+"""Scoring and quality queries against their expected SQL."""
 
 import pytest
 

@@ -311,7 +311,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # DuckDB statements over views named like the tables (payments, new_payments,
 # category_labels).  DuckDB's dayofweek counts from 0 = Sunday, one lower than
 # Spark's, and its hour returns BIGINT, so both are adjusted and cast.

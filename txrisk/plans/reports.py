@@ -74,7 +74,7 @@ def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return profile.preview(_payments(spark, data_dir), n)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 
 FRAUD_RATE_BY_TYPE_SQL = """
 SELECT transaction_type, count(*) AS rows, sum(fraud_label) AS fraud_rows,

@@ -282,7 +282,7 @@ def top_alert_devices(spark: SparkSession, data_dir: str, top: int = 20) -> Data
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # DuckDB statements over views named like the tables.  The forest is walked
 # with a recursive query: every (row, tree) starts at node 0 and steps to a
 # child until it reaches a leaf.  Lists are 1-based in DuckDB.
