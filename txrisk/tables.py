@@ -63,6 +63,9 @@ def ship_package(spark: SparkSession) -> None:
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = run_dir(spark, "package")
+    if not (target.startswith("/") or target.startswith("file:")):
+        # the archive is only read by the driver, which serves it to executors
+        target = tempfile.mkdtemp(prefix="txrisk-package-")
     archive = shutil.make_archive(
         f"{target.removeprefix('file:')}/txrisk", "zip",
         root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir),
