@@ -27,6 +27,7 @@ CASES = [
     ("train_test_split", q.TRAIN_TEST_SPLIT_SQL),
     ("fold_assignment", q.FOLD_ASSIGNMENT_SQL),
     ("class_balance", q.CLASS_BALANCE_SQL),
+    ("reject_reason_counts", q.REJECT_REASON_COUNTS_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     ("roc_curve_points", q.ROC_CURVE_POINTS_SQL),
     ("score_distribution", q.SCORE_DISTRIBUTION_SQL),
     ("top_alert_devices", q.TOP_ALERT_DEVICES_SQL),
+    ("fraud_class_quality", q.FRAUD_CLASS_QUALITY_SQL),
 ]
 
 

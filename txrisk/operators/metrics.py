@@ -40,15 +40,18 @@ def _range_bucket(buckets: int) -> Column:
     return F.least(F.greatest(raw, F.lit(0)), F.lit(buckets)).cast("int")
 
 
-def cumulative_below(counts: DataFrame, buckets: int = RANGE_BUCKETS) -> DataFrame:
+def cumulative_below(counts: DataFrame, buckets: int = RANGE_BUCKETS, materialized: bool = False) -> DataFrame:
     """Add ``pos_below`` and ``neg_below`` (rows with a strictly lower score) and
     the class totals ``pos_total`` and ``neg_total``.
 
     The per-score table is read twice (range totals, then rows), so it is
-    checkpointed first: one row per distinct score, written once to the
-    shared checkpoint folder, instead of scoring the input twice.
+    checkpointed first (unless the caller already did): one row per distinct
+    score, written once to the shared checkpoint folder, instead of scoring
+    the input twice.
     """
-    ranged = counts.checkpoint().withColumn("_range", _range_bucket(buckets))
+    if not materialized:
+        counts = counts.checkpoint()
+    ranged = counts.withColumn("_range", _range_bucket(buckets))
     totals = ranged.groupBy("_range").agg(
         F.sum("pos").alias("_range_pos"), F.sum("neg").alias("_range_neg")
     )
@@ -71,13 +74,13 @@ def cumulative_below(counts: DataFrame, buckets: int = RANGE_BUCKETS) -> DataFra
     )
 
 
-def auc_from_counts(counts: DataFrame) -> DataFrame:
+def auc_from_counts(counts: DataFrame, materialized: bool = False) -> DataFrame:
     """One row (auc, rows): exact area under the ROC curve, tied pairs counting half.
 
     auc = sum over scores of pos * (neg_below + neg / 2) / (P * N); null when a
     class is absent.
     """
-    cum = cumulative_below(counts)
+    cum = cumulative_below(counts, materialized=materialized)
     agg = cum.agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("_wins"),
         F.sum("pos").alias("_p"),

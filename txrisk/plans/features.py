@@ -262,6 +262,21 @@ def reject_unusable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.select("transaction_id", "reason")
 
 
+def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows set aside per reason: labelled history for training (id and label
+    required) and new payments for scoring (any id)."""
+    history = feat.with_row_features(_payments(spark, data_dir))
+    _, history_rejects = split_usable(history, require_id=True, require_label=True)
+    new = feat.with_row_features(tables.read_table(spark, data_dir, "new_payments"))
+    _, new_rejects = split_usable(new)
+    return (
+        history_rejects.select(F.lit("payments").alias("source"), "reason")
+        .unionByName(new_rejects.select(F.lit("new_payments").alias("source"), "reason"))
+        .groupBy("source", "reason")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
 # ---------------------------------------------------------------- split and folds
 
 def split_bucket(id_col: str = "transaction_id"):
@@ -469,3 +484,16 @@ SELECT split, fold, fraud_label, count(*) AS rows FROM (
          fraud_label
   FROM ({TRAINING_SET_SQL}))
 GROUP BY ALL"""
+
+REJECT_REASON_COUNTS_SQL = f"""
+WITH h AS ({REJECT_UNUSABLE_ROWS_SQL}),
+n AS (
+  SELECT CASE WHEN transaction_time IS NULL THEN 'null_time'
+              WHEN amount IS NULL OR NOT isfinite(amount) THEN 'bad_amount'
+              WHEN balance_diff_orig IS NULL OR NOT isfinite(balance_diff_orig)
+                OR balance_diff_dest IS NULL OR NOT isfinite(balance_diff_dest) THEN 'bad_balance'
+         END AS reason
+  FROM (SELECT *, {_ROW_FEATURES_SQL} FROM new_payments))
+SELECT 'payments' AS source, reason, count(*) AS rows FROM h GROUP BY reason
+UNION ALL
+SELECT 'new_payments', reason, count(*) FROM n WHERE reason IS NOT NULL GROUP BY reason"""

@@ -198,6 +198,24 @@ def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout_weighted(spark, data_dir).select("weighted_f1")
 
 
+def fraud_class_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the fraud class alone on the held-out split,
+    with the counts behind them: the figures that label-weighted metrics hide
+    when fraud is rare."""
+    conf = metrics.confusion_from_counts(_holdout_counts(spark, data_dir), DECISION_THRESHOLD)
+    tp, fp, fn = (F.col(c).cast("double") for c in ("count_tp", "count_fp", "count_fn"))
+    precision = F.when(tp + fp > 0, tp / (tp + fp))
+    recall = F.when(tp + fn > 0, tp / (tp + fn))
+    return conf.select(
+        precision.alias("fraud_precision"),
+        recall.alias("fraud_recall"),
+        F.when(precision + recall > 0, 2 * precision * recall / (precision + recall)).alias("fraud_f1"),
+        F.col("count_tp").alias("caught"),
+        F.col("count_fn").alias("missed"),
+        F.col("count_fp").alias("false_alarms"),
+    )
+
+
 QUALITY_METRICS = [
     "auc", "weighted_precision", "weighted_recall", "weighted_f1",
     "count_tn", "count_fp", "count_fn", "count_tp",
@@ -207,7 +225,7 @@ QUALITY_METRICS = [
 def quality_report(counts: DataFrame) -> DataFrame:
     """(metric, value) rows: AUC, weighted metrics, confusion counts and alerts."""
     counts = counts.checkpoint()
-    auc = metrics.auc_from_counts(counts).select("auc")
+    auc = metrics.auc_from_counts(counts, materialized=True).select("auc")
     weighted = metrics.weighted_from_confusion(metrics.confusion_from_counts(counts, DECISION_THRESHOLD))
     alerts = counts.agg(
         F.coalesce(F.sum(F.when(F.col("score") > F.lit(ALERT_THRESHOLD), F.col("pos") + F.col("neg"))),
@@ -494,3 +512,15 @@ d AS (SELECT device_id, count(*) FILTER (fraud_probability > 0.8) AS alerts, cou
 SELECT CAST(row_number() OVER (ORDER BY alerts DESC, scored DESC, device_id) AS INTEGER) AS device_rank,
        device_id, alerts, scored, max_probability
 FROM d ORDER BY device_rank LIMIT 20"""
+
+FRAUD_CLASS_QUALITY_SQL = f"""
+WITH r AS ({_HOLDOUT_SQL}),
+k AS (SELECT count(*) FILTER (fraud_label = 1 AND prediction = 1) AS tp,
+             count(*) FILTER (fraud_label = 0 AND prediction = 1) AS fp,
+             count(*) FILTER (fraud_label = 1 AND prediction = 0) AS fn FROM r),
+m AS (SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS p,
+                CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS rc FROM k)
+SELECT p AS fraud_precision, rc AS fraud_recall,
+       CASE WHEN p + rc > 0 THEN 2 * p * rc / (p + rc) END AS fraud_f1,
+       tp AS caught, fn AS missed, fp AS false_alarms
+FROM m"""
