@@ -15,7 +15,7 @@ from txrisk.operators import messages as msg
 from txrisk.operators import metrics
 from txrisk.operators.assembly import split_usable
 from txrisk.operators.scoring import prediction_of, verdict_of
-from txrisk.plans.features import split_bucket
+from txrisk.operators.split import split_bucket
 from txrisk.sources import csv_export
 
 RAW = T.StructType([

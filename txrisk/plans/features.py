@@ -10,19 +10,12 @@ from pyspark.sql import functions as F
 
 from txrisk import tables
 from txrisk.functions import features as feat
-from txrisk.functions.hashing import md5_bucket
 from txrisk.operators import dictionaries as dicts
 from txrisk.operators.assembly import slot_columns, split_usable
 from txrisk.operators.scoring import ForestScorer
+from txrisk.operators.split import fold_of, split_bucket, split_name, with_split
 from txrisk.plans.io import write_parquet
-from txrisk.schema import (
-    DEVICE_CAP,
-    FEATURE_COLS,
-    NUM_FOLDS,
-    SLOT_COLS,
-    SPLIT_SEED,
-    TRAIN_BUCKETS,
-)
+from txrisk.schema import DEVICE_CAP, TRAIN_BUCKETS
 
 log = logging.getLogger("txrisk")
 
@@ -279,26 +272,6 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- split and folds
 
-def split_bucket(id_col: str = "transaction_id"):
-    return md5_bucket(id_col, f"{SPLIT_SEED}:", 100)
-
-
-def fold_of(id_col: str = "transaction_id"):
-    return md5_bucket(id_col, f"fold:{SPLIT_SEED}:", NUM_FOLDS)
-
-
-def split_name(bucket) -> "F.Column":
-    return F.when(bucket < TRAIN_BUCKETS, F.lit("train")).otherwise(F.lit("test"))
-
-
-def with_split(df: DataFrame) -> DataFrame:
-    """Add ``split`` ('train'/'test') and ``fold`` (-1 for test rows)."""
-    bucket = split_bucket()
-    return df.withColumn("split", split_name(bucket)).withColumn(
-        "fold", F.when(bucket < TRAIN_BUCKETS, fold_of()).otherwise(F.lit(-1))
-    )
-
-
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split bucket and split name of every payment with an id."""
     rows = _payments(spark, data_dir).where(F.col("transaction_id").isNotNull())

@@ -11,7 +11,7 @@ from txrisk import tables
 from txrisk.functions import features as feat
 from txrisk.operators import forest, metrics
 from txrisk.operators.scoring import ForestScorer, score_transactions, verdict_of
-from txrisk.plans.features import split_bucket
+from txrisk.operators.split import split_bucket
 from txrisk.plans.io import write_parquet
 from txrisk.schema import ALERT_THRESHOLD, DECISION_THRESHOLD, SLOT_COLS, TRAIN_BUCKETS
 
