@@ -184,3 +184,9 @@ def test_split_ignores_partitioning(spark):
     assert a == b
     share = sum(1 for v in a.values() if v < 80) / len(a)
     assert 0.77 < share < 0.83
+
+
+def test_roc_points_with_one_class(spark):
+    df = spark.createDataFrame([(0, .5), (0, .7)], "fraud_label int, fraud_probability double")
+    rows = metrics.roc_points(metrics.score_counts(df)).collect()
+    assert sorted((r["threshold"], r["fpr"], r["tpr"]) for r in rows) == [(0.5, 1.0, None), (0.7, 0.5, None)]

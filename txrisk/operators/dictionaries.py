@@ -71,13 +71,26 @@ def dictionary_labels(dictionary: DataFrame, max_labels: int = MAX_LABELS) -> li
     return [r["label"] for r in rows]
 
 
-def saved_dictionary(category_labels: DataFrame, name: str) -> DataFrame:
-    """One dictionary out of a stored ``(dictionary, label_index, label)`` table."""
-    return (
-        category_labels.where(F.col("dictionary") == name)
-        .select("label", F.lit(None).cast("long").alias("frequency"), "label_index")
+def saved_dictionaries(category_labels: DataFrame, names: tuple[str, ...],
+                       max_labels: int = MAX_LABELS) -> dict[str, list[str]]:
+    """Labels in index order of several stored dictionaries, gathered in one pass
+    and checked for size and gap-free indexes."""
+    rows = (
+        category_labels.where(F.col("dictionary").isin(*names))
+        .select("dictionary", "label_index", "label")
         .distinct()
+        .limit(len(names) * max_labels + 1)
+        .collect()
     )
+    if len(rows) > len(names) * max_labels:
+        raise ValueError(f"stored dictionaries hold more than {max_labels} labels each")
+    out = {}
+    for name in names:
+        pairs = sorted((r["label_index"], r["label"]) for r in rows if r["dictionary"] == name)
+        if [i for i, _ in pairs] != list(range(len(pairs))):
+            raise ValueError(f"dictionary {name} indexes must run 0, 1, 2, ... without gaps")
+        out[name] = [label for _, label in pairs]
+    return out
 
 
 def encoder(labels: list[str], input_col: str, output_col: str | None = None) -> StringIndexerModel:

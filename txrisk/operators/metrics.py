@@ -97,10 +97,11 @@ def roc_points(counts: DataFrame) -> DataFrame:
     """(threshold, fpr, tpr) per distinct score: shares of each class scoring >= it."""
     cum = cumulative_below(counts)
     p, n = F.col("pos_total"), F.col("neg_total")
+    # a class with no rows has no rate (and ANSI mode forbids dividing by zero)
     return cum.select(
         F.col("score").alias("threshold"),
-        ((n - F.col("neg_below")) / n).alias("fpr"),
-        ((p - F.col("pos_below")) / p).alias("tpr"),
+        F.when(n > 0, (n - F.col("neg_below")) / n).alias("fpr"),
+        F.when(p > 0, (p - F.col("pos_below")) / p).alias("tpr"),
     )
 
 

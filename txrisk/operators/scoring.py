@@ -50,11 +50,8 @@ class ForestScorer:
 
     @classmethod
     def from_tables(cls, category_labels: DataFrame, forest_nodes: DataFrame) -> "ForestScorer":
-        return cls(
-            dicts.dictionary_labels(dicts.saved_dictionary(category_labels, "transaction_type")),
-            dicts.dictionary_labels(dicts.saved_dictionary(category_labels, "device_id")),
-            forest.load_nodes(forest_nodes),
-        )
+        labels = dicts.saved_dictionaries(category_labels, ("transaction_type", "device_id"))
+        return cls(labels["transaction_type"], labels["device_id"], forest.load_nodes(forest_nodes))
 
     def encoders(self):
         return (

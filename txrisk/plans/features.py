@@ -110,15 +110,13 @@ def fit_encoders(df: DataFrame, cap: int = DEVICE_CAP):
 
 def category_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode new payments' type and device with the stored dictionaries."""
-    labels = tables.read_table(spark, data_dir, "category_labels")
-    type_enc = dicts.encoder(
-        dicts.dictionary_labels(dicts.saved_dictionary(labels, "transaction_type")), "transaction_type"
-    )
-    device_enc = dicts.encoder(
-        dicts.dictionary_labels(dicts.saved_dictionary(labels, "device_id")), "device_id"
+    labels = dicts.saved_dictionaries(
+        tables.read_table(spark, data_dir, "category_labels"), ("transaction_type", "device_id")
     )
     new = tables.read_table(spark, data_dir, "new_payments")
-    return dicts.encode(new, type_enc, device_enc).select(
+    encoders = (dicts.encoder(labels["transaction_type"], "transaction_type"),
+                dicts.encoder(labels["device_id"], "device_id"))
+    return dicts.encode(new, *encoders).select(
         "transaction_id", "transaction_type_indexed", "device_id_indexed"
     )
 
@@ -200,15 +198,10 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slots f0..f9 of every usable new payment, encoded with the stored dictionaries."""
-    scorer = ForestScorer(
-        *[
-            dicts.dictionary_labels(
-                dicts.saved_dictionary(tables.read_table(spark, data_dir, "category_labels"), name)
-            )
-            for name in ("transaction_type", "device_id")
-        ],
-        trees={},
+    labels = dicts.saved_dictionaries(
+        tables.read_table(spark, data_dir, "category_labels"), ("transaction_type", "device_id")
     )
+    scorer = ForestScorer(labels["transaction_type"], labels["device_id"], trees={})
     featured = feat.with_row_features(tables.read_table(spark, data_dir, "new_payments"))
     usable, _ = split_usable(featured)
     return scorer.encode(usable).select("transaction_id", *slot_columns())
