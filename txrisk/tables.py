@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -59,8 +60,6 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _shipped:
         return
-    import shutil
-
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = run_dir(spark, "package")
     if not (target.startswith("/") or target.startswith("file:")):
