@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import os
-import shutil
+import pathlib
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,14 +62,15 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _shipped:
         return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = run_dir(spark, "package")
-    if not (target.startswith("/") or target.startswith("file:")):
-        # the archive is only read by the driver, which serves it to executors
-        target = tempfile.mkdtemp(prefix="txrisk-package-")
-    archive = shutil.make_archive(
-        f"{target.removeprefix('file:')}/txrisk", "zip",
-        root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir),
-    )
-    sc.addPyFile(archive)
+    packed = io.BytesIO()
+    package = pathlib.Path(__file__).resolve().parent
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.write(source, source.relative_to(package.parent))
+    # Hadoop's file API reaches whatever store holds the shared folder
+    target = sc._jvm.org.apache.hadoop.fs.Path(f"{run_dir(spark, 'package')}/txrisk.zip")
+    out = target.getFileSystem(sc._jsc.hadoopConfiguration()).create(target)
+    out.write(packed.getvalue())
+    out.close()
+    sc.addPyFile(target.toString().removeprefix("file:"))
     _shipped.add(app)
