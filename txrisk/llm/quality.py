@@ -102,7 +102,7 @@ def quality_report(docs: DataFrame) -> DataFrame:
         F.lit(0).cast("long"),
         lambda total, n: total + n,
     )
-    return (
+    judged = (
         measured.withColumn("n_repeat_words", n_repeat)
         .withColumn(
             "base_failed",
@@ -113,8 +113,9 @@ def quality_report(docs: DataFrame) -> DataFrame:
             ~F.col("base_failed")
             & (F.length(text) - F.length(F.coalesce("clean_text", F.lit(""))) <= MOST_LOST * F.length(text)),
         )
-        .drop("_words", "_lines", "_worded", "_good", "_windows", "_at")
     )
+    # a generator of one row: filters on the verdict stay above it instead of repeating all rules below
+    return judged.select(*split.drop("_words", "_lines").columns, F.inline(F.array(F.struct(*made))))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
