@@ -28,7 +28,7 @@ from txrisk.tables import read_table, ship_package
 SPACE = "▁"
 STRETCH = re.compile(r"\n| *[^ \n]+| +")
 #: Characters that one pass over the lattice holds; longer texts are one pass each.
-PASS_CHARS = 1_000_000
+PASS_CHARS = 100_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
