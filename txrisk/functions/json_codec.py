@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from txrisk.schema import MESSAGE_TRANSACTION, TIME_FORMAT_MICROS
 
-_CORRUPT = "_corrupt_record"
+_NUMBER = r'^"?-?\d+(\.\d+)?([eE][+-]?\d+)?"?$'
 _NAN_TEXTS = ("NaN", '"NaN"')
 _SPECIAL_NUMBERS = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infinity"}
 
@@ -49,10 +49,7 @@ def payload_text(value: str | Column = "record_value") -> Column:
 
 
 def _text_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType(
-        [T.StructField(f.name, T.StringType()) for f in schema.fields]
-        + [T.StructField(_CORRUPT, T.StringType())]
-    )
+    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
 
 
 def _missing(text: Column) -> Column:
@@ -65,14 +62,15 @@ def _typed(text: Column, data_type: T.DataType) -> tuple[Column, Column]:
         return F.when(~_missing(text), text), F.lit(False)
     if isinstance(data_type, (T.LongType, T.IntegerType)):
         # exact decimal first, so '100040000001.0' and '1.00040000001E11' read as integers
-        number = F.when(~_missing(text), text.try_cast("decimal(38, 6)"))
+        number = F.when(~_missing(text) & text.rlike(_NUMBER), text.try_cast("decimal(38, 18)"))
         value = F.when(number == F.floor(number), number).try_cast(data_type)
         return value, ~_missing(text) & value.isNull()
     if isinstance(data_type, T.DoubleType):
         unquoted = text
         for quoted, plain in _SPECIAL_NUMBERS.items():
             unquoted = F.when(text == quoted, F.lit(plain)).otherwise(unquoted)
-        value = unquoted.try_cast("double")
+        special = unquoted.isin("NaN", *_SPECIAL_NUMBERS.values())
+        value = F.when(special | unquoted.rlike(_NUMBER), unquoted.try_cast("double"))
         return value, text.isNotNull() & value.isNull()
     if isinstance(data_type, T.TimestampNTZType):
         pattern = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
@@ -87,12 +85,16 @@ def decode(df: DataFrame, value: str = "record_value",
     raw = F.col(value)
     text = raw.cast("string")
     valid = F.is_valid_utf8(text)
+    # Read as the only element of an array: text after the object, or a second
+    # object, then makes the array invalid or longer.
     parsed = F.from_json(
-        F.when(valid, text),
-        _text_schema(schema),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"},
+        F.when(valid, F.concat(F.lit("["), text, F.lit("]"))),
+        T.ArrayType(_text_schema(schema)),
+        {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"},
+    )
+    staged = df.withColumn("_all", parsed).select(
+        *df.columns, F.when(F.size("_all") == 1, F.get("_all", F.lit(0))).alias("_j")
     )
-    staged = df.withColumn("_j", parsed)
     # Typed values and their failure flags become columns first, so the status
     # test reads them instead of repeating every conversion (keeping the
     # generated code small enough to stay inside whole-stage code generation).
@@ -106,7 +108,7 @@ def decode(df: DataFrame, value: str = "record_value",
         any_bad = any_bad | F.col(f"_b{i}")
     status = (
         F.when(raw.isNull(), F.lit("empty"))
-        .when(~valid | F.col("_j").isNull() | F.col(f"_j.{_CORRUPT}").isNotNull() | any_bad, F.lit("corrupt"))
+        .when(~valid | F.col("_j").isNull() | any_bad, F.lit("corrupt"))
         .otherwise(F.lit("ok"))
     )
     staged = staged.withColumn("status", status)

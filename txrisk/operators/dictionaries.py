@@ -10,11 +10,13 @@ treats the slot as categorical.
 from __future__ import annotations
 
 from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on the labels an uncapped dictionary may hold; the labels become
-# model state on the driver, so the size is checked before they are gathered.
+from txrisk.tables import shared_dir
+
+# Upper bound on the labels of a dictionary that becomes part of a model; they are
+# gathered on the driver, so their number is checked first.
 MAX_LABELS = 100_000
 
 
@@ -28,30 +30,42 @@ def label_counts(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def fit_dictionary(df: DataFrame, column: str, cap: int | None = None,
-                   max_labels: int = MAX_LABELS) -> DataFrame:
+def ranked(rows: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Add each row's place in ``order``, from 0, without sorting in one task.
+
+    Rows are range-partitioned; a table with one row per partition says how many
+    rows come before each.
+    """
+    shared_dir(rows.sparkSession)
+    parts = rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.groupBy("_part").count().select(
+        "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before")
+    )
+    inside = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return (
+        parts.withColumn("_nth", inside)
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.col("_before") + F.col("_nth") - 1).cast("int"))
+        .drop("_part", "_nth", "_before")
+    )
+
+
+def fit_dictionary(df: DataFrame, column: str, cap: int | None = None) -> DataFrame:
     """Fit a dictionary over ``column``: (label, frequency, label_index).
 
     With a cap only the ``cap`` most frequent labels are kept; they are picked
     by a distributed top-k (each partition keeps its best ``cap``), so no more
     than ``cap`` rows per partition ever meet.  A kept label has the index it
-    would have without the cap.  Without a cap the number of distinct labels
-    is counted first and must stay within ``max_labels``: the labels become
-    model state, and ranking them happens in one task.
+    would have without the cap.  Without a cap there is one row per distinct
+    value, however many there are.
     """
     counts = label_counts(df, column)
     order = [F.desc("frequency"), F.asc("label")]
-    if cap is not None:
-        kept = counts.orderBy(*order).limit(cap)
-    else:
-        distinct = counts.count()
-        if distinct > max_labels:
-            raise ValueError(f"{column} has {distinct} distinct values; give the dictionary a cap")
-        kept = counts
-    ranked = kept.withColumn(
-        "label_index", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int")
-    )
-    return ranked.select("label", "frequency", "label_index")
+    if cap is None:
+        return ranked(counts, order, "label_index").select("label", "frequency", "label_index")
+    place = (F.row_number().over(Window.orderBy(*order)) - 1).cast("int")
+    return counts.orderBy(*order).limit(cap).withColumn("label_index", place)
 
 
 def dictionary_labels(dictionary: DataFrame, max_labels: int = MAX_LABELS) -> list[str]:

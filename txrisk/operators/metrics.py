@@ -82,12 +82,12 @@ def auc_from_counts(counts: DataFrame, materialized: bool = False) -> DataFrame:
     """
     cum = cumulative_below(counts, materialized=materialized)
     agg = cum.agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("_wins"),
+        F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("_wins"),
         F.sum("pos").alias("_p"),
         F.sum("neg").alias("_n"),
     )
     return agg.select(
-        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / (F.col("_p") * F.col("_n")))
+        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / F.col("_p").cast("double") / F.col("_n"))
         .alias("auc"),
         (F.coalesce(F.col("_p"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).cast("long").alias("rows"),
     )

@@ -22,7 +22,7 @@ from txrisk.operators import dictionaries as dicts
 from txrisk.operators import forest
 from txrisk.operators.assembly import slot_columns, split_usable
 from txrisk.functions.features import with_row_features
-from txrisk.schema import ALERT_THRESHOLD, DECISION_THRESHOLD, SLOT_COLS
+from txrisk.schema import ALERT_THRESHOLD, DECISION_THRESHOLD, FEATURE_COLS, SLOT_COLS
 
 
 def prediction_of(probability: str | Column = "fraud_probability",
@@ -115,19 +115,25 @@ class PipelineScorer:
 
     model: PipelineModel
 
-    def score(self, usable: DataFrame) -> DataFrame:
-        scored = self.model.transform(usable)
-        slots = vector_to_array("features")
-        return (
-            scored.select(
-                *[c for c in usable.columns],
-                "transaction_type_indexed",
-                "device_id_indexed",
-                *[slots[i].alias(s) for i, s in enumerate(SLOT_COLS)],
-                vector_to_array("probability")[1].alias("fraud_probability"),
-            )
-            .withColumn("prediction", prediction_of())
+    def score(self, usable: DataFrame, only_where: Column | None = None) -> DataFrame:
+        """Add slots f0..f9, ``fraud_probability`` and ``prediction``.
+
+        With ``only_where``, rows failing it keep every column but get no slots and no
+        score.  The model sees zeros for them, since it refuses missing values.
+        """
+        scorable = F.lit(True) if only_where is None else F.coalesce(only_where, F.lit(False))
+        encoded = {"transaction_type_indexed", "device_id_indexed"}
+        rows = usable.select(
+            F.struct(*usable.columns).alias("_row"), scorable.alias("_scorable"), "transaction_type", "device_id",
+            *[F.when(scorable, F.col(c)).otherwise(F.lit(0)).alias(c) for c in FEATURE_COLS if c not in encoded],
         )
+        slots, known = vector_to_array("features"), F.col("_scorable")
+        return self.model.transform(rows).select(
+            "_row.*",
+            *sorted(encoded, reverse=True),
+            *[F.when(known, slots[i]).alias(s) for i, s in enumerate(SLOT_COLS)],
+            F.when(known, vector_to_array("probability")[1]).alias("fraud_probability"),
+        ).withColumn("prediction", prediction_of())
 
     def save(self, path: str) -> None:
         self.model.write().overwrite().save(path)

@@ -111,11 +111,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_score() -> Column:
     """A fixed rule score in [0, 1] that needs no model: large amount 0.4,
-    location mismatch 0.3, night hour 0.2, odd id 0.1."""
+    location mismatch 0.3, night hour 0.2, odd id 0.1.  Null without an id or a time."""
     points = (
         F.when(F.col("amount") > F.lit(10000.0), 4).otherwise(0)
         + F.when(feat.location_mismatch() == 1, 3).otherwise(0)
-        + F.when(feat.hour_of_day() < 4, 2).otherwise(0)
+        + F.when(feat.hour_of_day() < 4, 2).when(feat.hour_of_day().isNotNull(), 0)
         + F.col("transaction_id") % 2
     )
     return points.cast("double") / 10.0
@@ -392,7 +392,7 @@ FROM slots LEFT JOIN shares ON shares.feature_index = slots.slot"""
 _RULE_SCORE_SQL = """
 CAST((CASE WHEN amount > 10000 THEN 4 ELSE 0 END)
    + (CASE WHEN origin_location <> destination_location THEN 3 ELSE 0 END)
-   + (CASE WHEN hour(transaction_time) < 4 THEN 2 ELSE 0 END)
+   + (CASE WHEN hour(transaction_time) < 4 THEN 2 WHEN transaction_time IS NOT NULL THEN 0 END)
    + transaction_id % 2 AS DOUBLE) / 10"""
 
 ALERT_VERDICT_SQL = f"""
