@@ -24,6 +24,8 @@ from txrisk.tables import read_table, ship_package
 PASSAGE_WORDS = 13
 #: Characters of text whose windows are combined before they are shuffled.
 CHUNK_CHARS = 20_000_000
+#: Most hashes of undecided stretches that are sent whole to every task; more are shuffled.
+BROADCAST_HASHES = 2_000_000
 _SHIFT = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -168,6 +170,8 @@ def without_repeats(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
         )
     )
     undecided = marked.where(F.size("undecided") > 0).select("doc_id", "undecided")
+    if undecided.agg(F.coalesce(F.sum(F.size("undecided") + 1), F.lit(0))).first()[0] <= BROADCAST_HASHES:
+        undecided = F.broadcast(undecided)
     windows = settled(texts.join(undecided, "doc_id").mapInPandas(_open_windows(length), "full long, doc_id long"))
     first = windows.groupBy("full").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     full = settled(

@@ -126,13 +126,17 @@ def transitions(samples: DataFrame) -> str:
         .where("a > 0 and b > 0")
         .collect()
     )
-    table = {True: [[0.5] * n for _ in range(n)], False: [[0.5] * n for _ in range(n)]}
+    pairs = {True: [[0] * n for _ in range(n)], False: [[0] * n for _ in range(n)]}
     for row in counts:
-        table[row["is_random"]][row["a"] - 1][row["b"] - 1] += row["count"]
-    ratios = []
-    for a in range(n):
-        total = {k: sum(table[k][a]) for k in table}
-        ratios += [math.log(table[True][a][b] / total[True]) - math.log(table[False][a][b] / total[False]) for b in range(n)]
+        pairs[row["is_random"]][row["a"] - 1][row["b"] - 1] += row["count"]
+
+    def log_p(table: list[list[int]]) -> list[float]:
+        # rare pairs fall back on how common the second character is
+        total = sum(map(sum, table))
+        single = [(sum(row[b] for row in table) + 1) / (total + n) for b in range(n)]
+        return [math.log((row[b] + n * single[b]) / (sum(row) + n)) for row in table for b in range(n)]
+
+    ratios = [r - o for r, o in zip(log_p(pairs[True]), log_p(pairs[False]))]
     return json.dumps([round(r, 5) for r in ratios])
 
 
@@ -154,7 +158,8 @@ def randomness(value: Column, model: str) -> Column:
 def labelled_samples(docs: DataFrame) -> DataFrame:
     """Training strings from a corpus: values in fixed-format spans against ordinary identifiers.
 
-    Hex runs of digits alone are left out; they are card and account numbers.
+    Values must mix letters and digits: digits alone are card and account numbers, and
+    letters alone may be words.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.select(
