@@ -5,6 +5,7 @@ import random
 import sys
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ sys.path.insert(0, str(Path(__file__).parent))
 from corpus import SCHEMA, corpus, sentence, varied
 
 from txrisk.llm.decontamination import contaminated
-from txrisk.llm.lines import without_near_lines
+from txrisk.llm.lines import SIMILARITY, may_be_similar, shingle_hashes, sketch, without_near_lines
 from txrisk.llm.privacy import assign_surrogates, with_surrogates
 from txrisk.llm.sampling import with_sampled_pieces
 
@@ -31,6 +32,28 @@ def test_near_lines_keep_only_the_first(spark):
     assert without_near_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_sketches_never_exclude_similar_lines(spark):
+    rng, rows = random.Random(8), []
+    for size in (1, 3, 12, 13, 60, 400):
+        line = sentence(rng, size)
+        for other in (line, line + " x", line.replace("a", "b", 2), line + line[: len(line) // 5], sentence(rng, size)):
+            a, b = (np.unique(shingle_hashes(x + "....")) for x in (line, other))
+            similar = len(np.intersect1d(a, b)) >= SIMILARITY * len(np.union1d(a, b))
+            rows.append((len(a), sketch(a).tolist(), len(b), sketch(b).tolist(), similar))
+    table = spark.createDataFrame(rows, "size_a long, a array<long>, size_b long, b array<long>, similar boolean")
+    verdicts = table.select("similar", may_be_similar(*(F.col(x) for x in ("size_a", "a", "size_b", "b")))).collect()
+    assert all(possible for similar, possible in verdicts if similar)
+    assert any(similar for similar, _ in verdicts) and not all(possible for _, possible in verdicts)
+
+
+def test_one_line_of_a_large_group_of_near_copies_stays(spark):
+    rng = random.Random(9)
+    base, plain = sentence(rng, 40), [sentence(rng, 15) for _ in range(60)]
+    texts = {i: f"{base} {i}\n{plain[i]}" for i in range(60)}
+    got = {r["doc_id"]: r["text"] for r in without_near_lines(corpus(spark, texts)).collect()}
+    assert got == {i: texts[i] if i == 0 else plain[i] for i in texts}
+
+
 def test_benchmark_items_are_found_whole_and_reordered(spark):
     rng = random.Random(2)
     items = [sentence(rng, 30) for _ in range(4)]
