@@ -13,7 +13,7 @@ sys.path.insert(0, str(Path(__file__).parent))
 from corpus import SCHEMA, corpus, sentence, varied
 
 from txrisk.llm.decontamination import contaminated
-from txrisk.llm.lines import SIMILARITY, may_be_similar, shingle_hashes, sketch, without_near_lines
+from txrisk.llm.lines import SIMILARITY, links_between_components, may_be_similar, shingle_hashes, similar, sketch, without_near_lines
 from txrisk.llm.privacy import assign_surrogates, with_surrogates
 from txrisk.llm.sampling import with_sampled_pieces
 
@@ -54,6 +54,50 @@ def test_one_line_of_a_large_group_of_near_copies_stays(spark):
     assert got == {i: texts[i] if i == 0 else plain[i] for i in texts}
 
 
+def test_chains_of_edits_in_large_buckets_match_brute_force(spark):
+    rng = random.Random(4)
+    lines = []
+    for _ in range(3):
+        # each line changes one more word of the one before, so the ends of the chain differ
+        words = [*sentence(rng, 60).split(), *(["common"] * 2)]
+        for step in range(0, 50, 2):
+            words[step : step + 2] = sentence(rng, 2).split()
+            lines += [" ".join(words), " ".join(words) + " " + sentence(rng, 1)]
+    rng.shuffle(lines)
+    shingles = [np.unique(shingle_hashes(x)) for x in lines]
+    pairs = [(i, k) for k in range(len(lines)) for i in range(k) if similar(shingles[i], shingles[k])]
+    # all lines in one bucket, and no component known
+    table = [(7, i, len(x), sketch(x).tolist()) for i, x in enumerate(shingles)]
+    bucket = spark.createDataFrame(table, "band long, line long, size long, sketch array<long>")
+    none = spark.createDataFrame([], "node long, component long")
+    texts = spark.createDataFrame([*enumerate(lines)], "line long, text string")
+    found = [tuple(r) for r in links_between_components(bucket, none, texts).collect()]
+    assert {tuple(sorted(x)) for x in found} <= set(pairs)
+
+    def groups(links):
+        own = list(range(len(lines)))
+        for a, b in links:
+            own = [own[a] if x == own[b] else x for x in own]
+        return {frozenset(i for i, x in enumerate(own) if x == o) for o in own}
+
+    assert groups(found) == groups(pairs)
+
+
+def test_a_line_near_a_matched_line_but_not_near_its_leader_goes(spark):
+    rng = random.Random(5)
+    base, near = sentence(rng, 100), lambda a, b: similar(*(np.unique(shingle_hashes(x)) for x in (a, b)))
+    # many copies of one line, one with a new end, and one that is only near that one
+    copies = [f"{base} {i}" for i in range(100, 140)]
+    middle = f"{base} {sentence(rng, 3)}"
+    last = middle
+    while any(near(last, x) for x in copies):
+        last = last.replace(rng.choice(base.split()), "zz", 1)
+    assert near(middle, copies[0]) and near(last, middle)
+    texts = dict(enumerate([*copies, middle, last]))
+    got = {r["doc_id"]: r["text"] for r in without_near_lines(corpus(spark, texts)).collect()}
+    assert got == {i: texts[i] if i == 0 else "" for i in texts}
+
+
 def test_benchmark_items_are_found_whole_and_reordered(spark):
     rng = random.Random(2)
     items = [sentence(rng, 30) for _ in range(4)]
