@@ -14,7 +14,7 @@ from corpus import SCHEMA, corpus, sentence, varied
 
 from txrisk.llm.decontamination import contaminated
 from txrisk.llm.lines import SIMILARITY, links_between_components, may_be_similar, shingle_hashes, similar, sketch, without_near_lines
-from txrisk.llm.privacy import assign_surrogates, with_surrogates
+from txrisk.llm.privacy import assign_surrogates, entities, with_surrogates
 from txrisk.llm.sampling import with_sampled_pieces
 
 
@@ -144,3 +144,13 @@ def test_surrogates_are_consistent_distinct_and_leave_the_rest(spark):
     made = assign_surrogates(names.where("identity < '1200'"), b"key")
     assert made.count() == made.select("surrogate").distinct().count() == 1200
     assert made.where("surrogate < '1200'").count() == 0
+
+
+def test_surrogates_end_when_a_format_is_full(spark):
+    # numbers and addresses made up for this test
+    full = spark.range(9500).select(F.lit("number").alias("kind"), F.format_string("%04d", "id").alias("identity"))
+    rest = spark.createDataFrame([("ip", "10.0.0.1")], "kind string, identity string")
+    made = assign_surrogates(full.union(rest), b"key").cache()
+    assert made.count() == made.select("kind", "surrogate").distinct().count() == 9501
+    assert made.where("surrogate = identity or surrogate is null").count() == 0
+    assert [e[2:4] for e in entities("Call +1234 or +1234567")] == [("phone", "1234567")]

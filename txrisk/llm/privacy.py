@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from txrisk.llm.common import joined, settled
 from txrisk.tables import read_table, ship_package
@@ -37,11 +38,13 @@ FAMILY_PARTS = {
                  ["а", "е", "и", "о"], ["венко", "менко", "ненко", "ренко", "тенко"]),
 }
 _NAME = r"[^\W\d_]+(?:-[^\W\d_]+)?"
+#: Tries for a surrogate of fixed length that no original has, before originals are exchanged.
+TRIES = 12
 PATTERNS = [
     ("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?(?:\.[A-Za-z0-9-]*[A-Za-z0-9])+"),
     ("ip", r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"),
     ("number", r"(?<![\w.])(?:\d{13,19}|\d{4}([ -])\d{4}\4\d{4}\4\d{4}|\d{3}-\d{2}-\d{4})(?!\w)"),
-    ("phone", r"(?<![\w.])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|\+\d{1,3}(?:[ .-]?\d{1,4}){3,6})(?!\w)"),
+    ("phone", r"(?<![\w.])(?:(?:\+\d{1,3}[ .-]?|1)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|\+(?=(?:[ .-]?\d){7})\d{1,3}(?:[ .-]?\d{1,4}){2,6})(?!\w)"),
     ("person", rf"(?<!\w)(?:{'|'.join(TITLES)})\.?[ ]({_NAME}(?:[ ]{_NAME})?)"),
 ]
 FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS))
@@ -89,13 +92,14 @@ def surrogate(kind: str, identity: str, attempt: int, key: bytes) -> str:
         return options[i]
 
     if kind == "ip":
-        return ".".join(["10", *(str(pick(range(256))) for _ in range(3))])
+        # private addresses first, and any once those become scarce
+        return ".".join([str(pick(range(1, 224))) if attempt > 2 else "10", *(str(pick(range(256))) for _ in range(3))])
     if kind == "email":
         name, domain = identity.rsplit("@", 1)
         keep = domain.rsplit(".", 1)[1]
         letters = "abcdefghijklmnopqrstuvwxyz"
         fresh = "".join(pick(letters) if c.isalpha() else pick("0123456789") if c.isdigit() else c for c in name[:40])
-        return f"{fresh}{pick(letters)}{pick(letters)}@mail{pick(range(1000))}.example.{keep}"
+        return f"{fresh}{''.join(pick(letters) for _ in range(2 + attempt))}@mail{pick(range(1000))}.example.{keep}"
     if kind == "person":
         gender, name = identity.split(":", 1)
         script = "cyrillic" if re.search("[Ѐ-ӿ]", name) else "latin"
@@ -126,11 +130,32 @@ def _mentions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(found, columns=["doc_id", "kind", "identity"])
 
 
+def _exchanged(open_: DataFrame, done: DataFrame) -> DataFrame:
+    """Surrogates for numbers and IP addresses whose format has hardly a free value left.
+
+    They take each other's originals in a circle, together with one identity of the format
+    that has a surrogate already.  So all surrogates still differ, and none is its own original.
+    """
+    luhn = F.udf(lambda kind, x: kind == "number" and len(x) > 9 and _luhn(x) == 0, "boolean")
+    length = F.when(F.col("kind") != "ip", F.length("identity"))
+    form = F.struct("kind", length.alias("length"), luhn("kind", "identity").alias("luhn"))
+    open_ = settled(open_.select("kind", "identity", F.lit(None).cast("string").alias("surrogate"), form.alias("form")))
+    partner = (
+        done.withColumn("form", form).join(open_.select("form").distinct(), "form", "left_semi")
+        .groupBy("form").agg(F.min(F.struct("identity", "surrogate")).alias("_one"))
+        .select("form.kind", "_one.identity", "_one.surrogate", "form")
+    )
+    circle = Window.partitionBy("form").orderBy(F.col("surrogate").isNull(), "identity")
+    first = F.first("surrogate").over(circle)
+    return open_.unionByName(partner).select("kind", "identity", F.coalesce(F.lead("identity").over(circle), first).alias("surrogate"))
+
+
 def assign_surrogates(names: DataFrame, key: bytes) -> DataFrame:
     """A surrogate for every distinct (kind, identity), unlike all others and all originals.
 
     Clashes are settled in passes: the smallest identity keeps the surrogate, the others
-    and all that hit a real identity try again.
+    and all that hit a real identity try again.  Where a number format is so full of
+    originals that ``TRIES`` passes find no free value, the last ones exchange originals.
     """
     done, open_, attempt = None, names, 0
     originals = names.select("kind", F.col("identity").alias("surrogate"))
@@ -146,9 +171,13 @@ def assign_surrogates(names: DataFrame, key: bytes) -> DataFrame:
         won = free.groupBy("kind", "surrogate").agg(F.min("identity").alias("identity")).select("kind", "identity", "surrogate")
         done = settled(won if done is None else done.union(won))
         open_ = settled(fresh.join(done, ["kind", "identity"], "left_anti"))
+        attempt += 1
+        if attempt == TRIES and not open_.isEmpty():
+            exchanged = settled(_exchanged(open_.where(F.col("kind").isin("number", "phone", "ip")), done))
+            done = settled(done.join(exchanged, ["kind", "identity"], "left_anti").unionByName(exchanged))
+            open_ = settled(open_.join(done, ["kind", "identity"], "left_anti"))
         if open_.isEmpty():
             return done
-        attempt += 1
 
 
 def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
