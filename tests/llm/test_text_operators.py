@@ -149,8 +149,24 @@ def test_surrogates_are_consistent_distinct_and_leave_the_rest(spark):
 def test_surrogates_end_when_a_format_is_full(spark):
     # numbers and addresses made up for this test
     full = spark.range(9500).select(F.lit("number").alias("kind"), F.format_string("%04d", "id").alias("identity"))
-    rest = spark.createDataFrame([("ip", "10.0.0.1")], "kind string, identity string")
+    rest = spark.createDataFrame([("ip", "10.0.0.1"), ("given", "m:adam"), ("given", ":adam-ivan")], "kind string, identity string")
     made = assign_surrogates(full.union(rest), b"key").cache()
-    assert made.count() == made.select("kind", "surrogate").distinct().count() == 9501
+    assert made.count() == made.select("kind", "surrogate").distinct().count() == 9503
     assert made.where("surrogate = identity or surrogate is null").count() == 0
     assert [e[2:4] for e in entities("Call +1234 or +1234567")] == [("phone", "1234567")]
+
+
+def test_people_and_phones_keep_one_surrogate_in_all_forms(spark):
+    # people and numbers made up for this test
+    texts = {
+        1: "Dr Anna Kovacs met Mr John Paul Smith. Later Mr Smith and Anna left; Smith's car stayed.",
+        2: "Frau Anna Kovacs, +1 (212) 555-0100", 3: "(212) 555-0100 is Prof. Dr. J. O'Brien",
+    }
+    got = {r["doc_id"]: r for r in with_surrogates(corpus(spark, texts), b"key").collect()}
+    text = " ".join(got[i]["text"] for i in texts)
+    assert not any(x in text for x in ("Anna", "Kovacs", "John", "Paul", "Smith", "Brien", "555-0100"))
+    words = got[1]["text"].replace(".", "").replace("'s", "").split()
+    assert words[7] == words[10] == words[14] and words[1] == words[12]
+    assert got[2]["text"].split(",")[0].split()[1:] == words[1:3]
+    assert got[2]["text"].split("+1 ")[1] == got[3]["text"].split(" is")[0]
+    assert [got[i]["n_replaced"] for i in texts] == [5, 2, 2]

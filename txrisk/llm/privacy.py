@@ -11,6 +11,7 @@ import hmac
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,12 @@ from pyspark.sql import Window
 from txrisk.llm.common import joined, settled
 from txrisk.tables import read_table, ship_package
 
-#: Titles that announce a name, with the gender they state.
+#: Titles that announce a name, with the gender they state; "" is none.
 TITLES = {
-    "Mr": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Herr": "m", "Frau": "f", "Monsieur": "m", "Madame": "f",
-    "Mme": "f", "Señor": "m", "Señora": "f", "Don": "m", "Doña": "f", "Господин": "m", "Госпожа": "f",
+    "Mr": "m", "Mister": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Sir": "m", "Madam": "f", "Dame": "f", "Lady": "f", "Lord": "m",
+    "Herr": "m", "Frau": "f", "Monsieur": "m", "Madame": "f", "Mme": "f", "Mlle": "f", "Signor": "m", "Signora": "f",
+    "Señor": "m", "Señora": "f", "Sr": "m", "Sra": "f", "Don": "m", "Doña": "f", "Господин": "m", "Госпожа": "f",
+    "Mx": "", "Dr": "", "Doctor": "", "Prof": "", "Professor": "", "Rev": "", "Reverend": "", "Доктор": "", "Профессор": "",
 }
 #: Surrogate given names by script and gender, and family names by script.
 GIVEN = {
@@ -37,7 +40,14 @@ FAMILY_PARTS = {
     "cyrillic": (["Бел", "Вол", "Гор", "Дол", "Кар", "Лаз", "Мор", "Нов", "Пет", "Сол"],
                  ["а", "е", "и", "о"], ["венко", "менко", "ненко", "ренко", "тенко"]),
 }
-_NAME = r"[^\W\d_]+(?:-[^\W\d_]+)?"
+_NAME = r"[^\W\d_]+(?:['’-][^\W\d_]{2,})*"
+_TITLE = rf"(?:{'|'.join(TITLES)})\.?[ ]"
+#: Titles and the words after them; a full stop may only follow an initial.
+PERSON = re.compile(rf"(?<!\w)((?:{_TITLE})+)({_NAME}(?:(?:(?<=[ ]\w)\.)?[ ]{_NAME}){{0,5}})")
+#: Small words inside a name.
+PARTICLES = {"da", "de", "del", "della", "den", "der", "di", "du", "la", "le", "van", "von", "y", "zu"}
+#: Digits of a phone number that tell it apart; those before them are the country code.
+PHONE_DIGITS = 10
 #: Tries for a surrogate of fixed length that no original has, before originals are exchanged.
 TRIES = 12
 PATTERNS = [
@@ -45,36 +55,62 @@ PATTERNS = [
     ("ip", r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"),
     ("number", r"(?<![\w.])(?:\d{13,19}|\d{4}([ -])\d{4}\4\d{4}\4\d{4}|\d{3}-\d{2}-\d{4})(?!\w)"),
     ("phone", r"(?<![\w.])(?:(?:\+\d{1,3}[ .-]?|1)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|\+(?=(?:[ .-]?\d){7})\d{1,3}(?:[ .-]?\d{1,4}){2,6})(?!\w)"),
-    ("person", rf"(?<!\w)(?:{'|'.join(TITLES)})\.?[ ]({_NAME}(?:[ ]{_NAME})?)"),
 ]
 FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS))
 #: What every text with an entity holds; others are not searched.
 HINT = rf"@|[0-9]{{2}}|[0-9]\.[0-9]|({'|'.join(TITLES)})"
 
 
-def entities(text: str) -> list[tuple[int, int, str, str]]:
-    """Entities of a text as (start, end, kind, identity), leftmost first.
-
-    The identity is the same for all spellings: digits of a number, lower case of an
-    address, gender and name of a person.  A name is one or two capitalised words.
+def _person_names(text: str) -> tuple[dict[str, tuple[str, str]], list[tuple[int, int, str, str, str]], set[int]]:
+    """Names after a title, as lower-case name to (kind, gender), places of initials, and where titles start."""
+    names, single, initials, titles, at = {}, {}, [], set(), 0
+    while match := PERSON.search(text, at):
+        at = match.end(1)
+        titles.update(match.start(1) + t.start() for t in re.finditer(r"\w+", match.group(1)))
+        gender = max(TITLES[t] for t in re.findall(r"\w+", match.group(1)))
+        words = []
+        for word in re.finditer(_NAME, match.group(2)):
+            if word.group()[0].isupper() and word.group() not in TITLES:
+                words.append(word)
+                at = match.start(2) + word.end()
+            elif word.group() not in PARTICLES:
+                break
+        for word in words[:-1]:
+            if len(word.group()) > 1:
+                names.setdefault(word.group().lower(), ("given", gender))
+            else:
+                start = match.start(2) + word.start()
+                initials.append((start, start + 1, "given", word.group().lower(), gender))
+        if words:
+            (names if len(words) > 1 else single).setdefault(words[-1].group().lower(), ("family", ""))
+    return single | names, initials, titles
+
+
+def entities(text: str) -> list[tuple[int, int, str, str, str]]:
+    """Entities of a text as (start, end, kind, identity, gender), leftmost first.
+
+    The identity is the same for all spellings: digits of a number, without the country
+    code of a phone, and lower case of an address or name.  Given and family names are
+    entities of their own.  A name that follows a title somewhere in the text is found
+    everywhere in it.  Only given names have a gender, when their title states one.
     """
     found = []
     for match in FOUND.finditer(text):
-        kind, (start, end) = match.lastgroup, match.span()
-        if kind == "person":
-            title, rest = re.split(r"\.? ", match.group(), maxsplit=1)
-            names = [n for n in rest.split(" ")]
-            names = names[: next((i for i, n in enumerate(names) if not n[0].isupper()), len(names))]
-            if not names:
-                continue
-            start = end - len(rest)
-            end = start + len(" ".join(names))
-            found.append((start, end, kind, f"{TITLES[title]}:{' '.join(names)}"))
-        elif kind in ("number", "phone"):
-            found.append((start, end, kind, re.sub(r"\D", "", match.group())))
-        else:
-            found.append((start, end, kind, match.group().lower()))
-    return found
+        kind, identity = match.lastgroup, match.group().lower()
+        if kind in ("number", "phone"):
+            identity = re.sub(r"\D", "", identity)
+        found.append((*match.span(), kind, identity[-PHONE_DIGITS:] if kind == "phone" else identity, ""))
+    names, people, titles = _person_names(text)
+    if names:
+        known = "|".join(map(re.escape, sorted(names, key=len, reverse=True)))
+        for match in re.finditer(rf"(?<!\w)(?:{known})(?!\w)", text, re.IGNORECASE):
+            name = match.group().lower()
+            if match.group()[0].isupper() and name in names and match.start() not in titles:
+                people.append((*match.span(), names[name][0], name, names[name][1]))
+    taken = np.zeros(len(text) + 1 if people else 0, bool)
+    for start, end, *_ in found if people else []:
+        taken[start:end] = True
+    return sorted(found + [x for x in people if not taken[x[0] : x[1]].any()])
 
 
 def _luhn(digits: str) -> int:
@@ -83,7 +119,11 @@ def _luhn(digits: str) -> int:
 
 
 def surrogate(kind: str, identity: str, attempt: int, key: bytes) -> str:
-    """Replacement identity of the same kind; another ``attempt`` gives another one."""
+    """Replacement identity of the same kind; another ``attempt`` gives another one.
+
+    The identity of a given name starts with its gender and a colon, its surrogate doesn't.
+    Names and e-mail addresses grow with the attempt, so there are always free ones.
+    """
     seed = int.from_bytes(hmac.digest(key, f"{kind}:{attempt}:{identity}".encode("utf-8", "surrogatepass"), hashlib.sha512), "big")
 
     def pick(options):
@@ -99,15 +139,21 @@ def surrogate(kind: str, identity: str, attempt: int, key: bytes) -> str:
         keep = domain.rsplit(".", 1)[1]
         letters = "abcdefghijklmnopqrstuvwxyz"
         fresh = "".join(pick(letters) if c.isalpha() else pick("0123456789") if c.isdigit() else c for c in name[:40])
-        return f"{fresh}{''.join(pick(letters) for _ in range(2 + attempt))}@mail{pick(range(1000))}.example.{keep}"
-    if kind == "person":
-        gender, name = identity.split(":", 1)
+        fresh += "".join(pick(letters) for _ in range(2 + attempt))
+        return f"{fresh}@mail{pick(range(1000))}.example.{keep}"
+    if kind in ("given", "family"):
+        gender, name = identity.split(":", 1) if kind == "given" else ("", identity)
         script = "cyrillic" if re.search("[Ѐ-ӿ]", name) else "latin"
-        family = "".join(pick(part) for part in FAMILY_PARTS[script])
+        if kind == "given":
+            options = [x for g in gender or "fm" for x in GIVEN[script, g]]
+            return "-".join(pick(options) for _ in range(1 + 2 * attempt)).lower()
         middle = "".join(f"-{pick(FAMILY_PARTS[script][0])}{pick(FAMILY_PARTS[script][2])}" for _ in range(attempt))
-        names = [pick(GIVEN[script, gender]), family + middle] if " " in name else [family + middle]
-        return f"{gender}:{' '.join(names)}"
-    kept = identity[: max(0, len(identity) - 7)] if kind == "phone" else pick("123456789")
+        return ("".join(pick(part) for part in FAMILY_PARTS[script]) + middle).lower()
+    if kind == "phone":
+        # the area code stays unless its numbers become scarce
+        kept = identity[: max(0, len(identity) - 7)] if attempt < 3 else ""
+    else:
+        kept = pick("123456789")
     fresh = kept + "".join(pick("0123456789") for _ in range(len(identity) - len(kept)))
     if kind == "number" and len(identity) > 9 and _luhn(identity) == 0:
         fresh = next(fresh[:-1] + d for d in "0123456789" if _luhn(fresh[:-1] + d) == 0)
@@ -116,18 +162,20 @@ def surrogate(kind: str, identity: str, attempt: int, key: bytes) -> str:
 
 def in_form(original: str, kind: str, identity: str) -> str:
     """A surrogate identity written in the format of the original text."""
-    if kind == "person":
-        return identity.split(":", 1)[1]
+    if kind in ("given", "family"):
+        name = identity.title()
+        return name[0] if len(original) == 1 else name.upper() if original.isupper() else name
     if kind in ("number", "phone"):
-        digits = iter(identity)
+        digits = re.sub(r"\D", "", original)
+        digits = iter(digits[: len(digits) - len(identity)] + identity)
         return re.sub(r"\d", lambda _: next(digits), original)
     return identity.upper() if original.isupper() else identity
 
 
 def _mentions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
-        found = [(i, kind, name) for i, t in zip(rows["doc_id"], rows["text"]) for kind, name in {e[2:] for e in entities(t)}]
-        yield pd.DataFrame(found, columns=["doc_id", "kind", "identity"])
+        found = [(i, *entity) for i, t in zip(rows["doc_id"], rows["text"]) for entity in {e[2:] for e in entities(t)}]
+        yield pd.DataFrame(found, columns=["doc_id", "kind", "identity", "gender"])
 
 
 def _exchanged(open_: DataFrame, done: DataFrame) -> DataFrame:
@@ -158,7 +206,8 @@ def assign_surrogates(names: DataFrame, key: bytes) -> DataFrame:
     originals that ``TRIES`` passes find no free value, the last ones exchange originals.
     """
     done, open_, attempt = None, names, 0
-    originals = names.select("kind", F.col("identity").alias("surrogate"))
+    plain = F.when(F.col("kind") == "given", F.substring_index("identity", ":", -1)).otherwise(F.col("identity"))
+    originals = names.select("kind", plain.alias("surrogate"))
     while True:
         def tried(batches: Iterator[pd.DataFrame], attempt: int = attempt) -> Iterator[pd.DataFrame]:
             for rows in batches:
@@ -183,8 +232,9 @@ def assign_surrogates(names: DataFrame, key: bytes) -> DataFrame:
 def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with personal data in the text replaced, and n_replaced (long), the number of places.
 
-    Finds e-mail and IP addresses, phone, card and identity numbers, and names after a
-    title.  ``key`` decides the surrogates; with another key they can't be linked.  Null
+    Finds e-mail and IP addresses, phone, card and identity numbers, and names that follow
+    a title somewhere in the text; a person who never has a title there is not found.
+    Given and family names have surrogates of their own.  ``key`` decides the surrogates; with another key they can't be linked.  Null
     and empty texts stay as they are.  Ids must be unique; rows with a null id are
     dropped from the search and returned unchanged.  A column n_replaced is replaced.
     """
@@ -193,9 +243,14 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     mentions = settled(
         docs.where(F.col("text").rlike(HINT) & F.col("doc_id").isNotNull())
         .select(F.col("doc_id").cast("long"), "text")
-        .mapInPandas(_mentions, "doc_id long, kind string, identity string")
+        .mapInPandas(_mentions, "doc_id long, kind string, identity string, gender string")
     )
-    names = assign_surrogates(settled(mentions.select("kind", "identity").distinct()), key)
+    # one gender for each given name, so that titles don't split a person
+    genders = mentions.groupBy("kind", "identity").agg(F.max("gender").alias("gender"))
+    given = F.col("kind") == "given"
+    names = genders.select("kind", F.when(given, F.concat_ws(":", "gender", "identity")).otherwise(F.col("identity")).alias("identity"))
+    names = assign_surrogates(settled(names), key)
+    names = settled(names.withColumn("identity", F.when(given, F.substring_index("identity", ":", -1)).otherwise(F.col("identity"))))
     by_doc = settled(
         joined(mentions, names, ["kind", "identity"])
         .groupBy("doc_id")
@@ -209,11 +264,14 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
             if names is None or text is None:
                 out.append((text, 0))
                 continue
-            names, parts, at, found = dict(names), [], 0, entities(text)
-            for start, end, kind, identity in found:
+            names, parts, at, places, named = dict(names), [], 0, 0, False
+            for start, end, kind, identity, _ in entities(text):
+                # the names of one person are one place
+                places += not (named and kind in ("given", "family") and text[at:start] in (" ", ". "))
+                named = kind in ("given", "family")
                 parts += [text[at:start], in_form(text[start:end], kind, names[f"{kind}:{identity}"])]
                 at = end
-            out.append(("".join(parts) + text[at:], len(found)))
+            out.append(("".join(parts) + text[at:], places))
         return pd.DataFrame(out, columns=["text", "n"])
 
     return (
