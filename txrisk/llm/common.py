@@ -42,3 +42,15 @@ def joined(large: DataFrame, small: DataFrame, keys: list[str], how: str = "inne
     """
     few = small.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
     return large.join(F.broadcast(small) if few else small, keys, how)
+
+
+def ids_identify_rows(docs: DataFrame) -> bool:
+    """Whether every row has a doc_id of its own."""
+    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).groupBy("doc_id").count()
+    return ids.where("doc_id is null or count > 1").isEmpty()
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, settled, with a unique long _row in the order of doc_id; rows without an id come last."""
+    order = F.col("doc_id").cast("long").asc_nulls_last(), F.xxhash64("text")
+    return settled(docs.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from txrisk.llm.common import settled
+from txrisk.llm.common import ids_identify_rows, numbered, settled
 from txrisk.llm.wordhash import mixed, signed, window_hashes, word_hashes
 from txrisk.tables import read_table, ship_package
 
@@ -150,10 +150,16 @@ def without_repeats(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
     A word goes when some run of ``length`` words over it also starts in a document with a
     smaller doc_id.  Runs are judged on the input, not on what is left.  Returns doc_id,
     n_words, n_removed (long) and kept_text, the other words joined by single spaces.  A
-    null text has no words.  Words are compared by 64-bit hashes.  Ids must be unique and
-    not null; other columns are ignored, and an empty table gives no rows.
+    null text has no words.  Words are compared by 64-bit hashes.  Rows that share an id
+    count as documents of their own, and rows without one as the last.  Other columns are
+    ignored, and an empty table gives no rows.
     """
     ship_package(docs.sparkSession)
+    if not ids_identify_rows(docs):
+        rows = numbered(docs.select("doc_id", "text"))
+        found = without_repeats(rows.select(F.col("_row").alias("doc_id"), "text"), length)
+        ids = rows.select("_row", F.col("doc_id").cast("long").alias("doc_id"))
+        return ids.join(found.withColumnRenamed("doc_id", "_row"), "_row").drop("_row")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     by_half, by_context = Window.partitionBy("half"), Window.partitionBy("half", "context")
     marked = settled(

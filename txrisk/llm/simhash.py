@@ -62,9 +62,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             codes = np.fromiter((fingerprint(t, shingle_words) for t in rows["text"]), np.uint64, len(rows))
             yield pd.DataFrame({"doc_id": rows["doc_id"], "code": codes.view(np.int64)})
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInPandas(
-        work, "doc_id long, code long"
-    )
+    # ids travel as text: next to nulls pandas would round long numbers
+    ids = F.col("doc_id").cast("long").cast("string").alias("doc_id")
+    codes = docs.select(ids, F.col("text").cast("binary")).mapInPandas(work, "doc_id string, code long")
+    return codes.select(F.col("doc_id").cast("long"), "code")
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -191,13 +192,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, limit:
 
     Documents link when their fingerprints differ in at most ``limit`` bits;
     component_id is the smallest doc_id reachable over links.  Texts without words
-    have fingerprint 0 and link like any other.  Ids must be unique and not null.
-    An empty table gives no rows.
+    have fingerprint 0 and link like any other.  Ids may repeat or be null; a
+    component without any id has a null component_id.  An empty table gives no rows.
     """
     codes = settled(fingerprints(docs, shingle_words))
-    nodes = settled(codes.groupBy("code").agg(F.min("doc_id").alias("node")))
-    components = connected_components(fingerprint_links(nodes, limit))
-    named = nodes.join(components, "node", "left").select("code", F.coalesce("component", "node").alias("component_id"))
+    nodes = settled(codes.groupBy("code").agg(F.min("doc_id").alias("_first")))
+    components = connected_components(fingerprint_links(nodes.select(F.col("code").alias("node"), "code"), limit))
+    named = nodes.join(components, F.col("code") == F.col("node"), "left")
+    named = settled(named.select("code", "_first", F.coalesce("component", "code").alias("_component")))
+    firsts = named.groupBy("_component").agg(F.min("_first").alias("component_id"))
+    named = named.join(firsts, "_component").select("code", "component_id")
     return codes.join(named, "code").select("doc_id", "code", "component_id")
 
 
