@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.tables import shared_dir
+from txrisk.tables import shared_dir, ship_package
 
 #: Characters that separate words: space, tab, newline, vertical tab, form feed, return.
 WORD_SEPARATORS = r"[\x20\x09-\x0D]+"
@@ -19,6 +19,23 @@ def words(text: Column) -> Column:
     return F.filter(parts, lambda w: w != "")
 
 
+#: Most bytes of text that Spark hands to a Python worker at once.
+BATCH_BYTES = 8 << 20
+
+
+def python_workers(spark: SparkSession) -> None:
+    """Ready the session for stages that run this package in Python workers.
+
+    Ships the package and lowers the session's limit on the bytes of an Arrow batch, so
+    that a worker's memory doesn't depend on how long the texts are.
+    """
+    ship_package(spark)
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    limit = int(spark.conf.get(name).rstrip("b"))
+    if limit <= 0 or limit > BATCH_BYTES:
+        spark.conf.set(name, str(BATCH_BYTES))
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, its lineage cut."""
     shared_dir(df.sparkSession)
