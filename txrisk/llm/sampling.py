@@ -21,8 +21,9 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.llm.common import python_workers
 from txrisk.llm.wordhash import mixed
-from txrisk.tables import read_table, ship_package
+from txrisk.tables import read_table
 
 #: The mark that pieces carry for a space.
 SPACE = "▁"
@@ -102,9 +103,33 @@ def _pieces(model: bytes, sharpness: float) -> Pieces:
 
 
 def sample_pieces(texts: list[str], keys: np.ndarray, pieces: Pieces) -> list[np.ndarray]:
-    """Piece ids of one sampled segmentation per text; ``keys`` seed the draws."""
-    stretches = [STRETCH.findall(" " + t) for t in texts]
-    sizes = np.fromiter(map(len, stretches), np.int64, len(texts))
+    """Piece ids of one sampled segmentation per text; ``keys`` seed the draws.
+
+    Texts are taken in passes of about PASS_CHARS characters, and long ones in several.
+    """
+    found: list[list[np.ndarray]] = [[] for _ in texts]
+    owners, firsts, parts, held = [], [], [], 0
+    for i, text in enumerate(texts):
+        own = STRETCH.findall(" " + text)
+        ends = np.cumsum(np.fromiter(map(len, own), np.int64, len(own)))
+        cuts = [0, *(np.flatnonzero(np.diff(ends // PASS_CHARS)) + 1).tolist(), len(own)]
+        for low, high in zip(cuts, cuts[1:]):
+            owners.append(i)
+            firsts.append(low)
+            parts.append(own[low:high])
+            held += int(ends[high - 1] - (ends[low - 1] if low else 0))
+            if held >= PASS_CHARS or (i == len(texts) - 1 and high == len(own)):
+                for owner, ids in zip(owners, _sample_stretches(parts, np.array(firsts), keys[owners], pieces)):
+                    found[owner].append(ids)
+                owners, firsts, parts, held = [], [], [], 0
+    return [ids[0] if len(ids) == 1 else np.concatenate(ids) for ids in found]
+
+
+def _sample_stretches(
+    stretches: list[list[str]], firsts: np.ndarray, keys: np.ndarray, pieces: Pieces
+) -> list[np.ndarray]:
+    """Piece ids for lists of stretches; ``firsts`` has the place in its text of each list's first."""
+    sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
     which, distinct = pd.factorize(np.array([s for own in stretches for s in own], dtype=object))
     lengths = np.fromiter(map(len, distinct), np.int64, len(distinct))
     points = np.frombuffer("".join(distinct).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
@@ -135,7 +160,7 @@ def sample_pieces(texts: list[str], keys: np.ndarray, pieces: Pieces) -> list[np
     first_node = ends - lengths + np.arange(len(distinct))
 
     begins = np.cumsum(sizes) - sizes
-    place = np.arange(len(which)) - np.repeat(begins, sizes)
+    place = np.arange(len(which)) - np.repeat(begins - firsts, sizes)
     state = mixed(np.repeat(keys, sizes) + place.astype(np.uint64) * _STEP)
     active, node, drawn = np.arange(len(which)), (first_node + lengths)[which], []
     while len(active):
@@ -163,39 +188,45 @@ def sample_pieces(texts: list[str], keys: np.ndarray, pieces: Pieces) -> list[np
     return np.split(out.astype(np.int32), cuts)
 
 
+def _sampled(texts: pd.Series, keys: pd.Series, pieces: Pieces, seed: int) -> pd.Series:
+    seeds = mixed(keys.fillna(0).to_numpy(np.int64).view(np.uint64) * _STEP + np.uint64(seed + 1))
+    out = np.full(len(texts), None, dtype=object)
+    there = np.flatnonzero(texts.notna().to_numpy())
+    for i, ids in zip(there, sample_pieces(texts.iloc[there].tolist(), seeds[there], pieces)):
+        out[i] = ids
+    return pd.Series(out)
+
+
+def _spelled(ids: np.ndarray | None, raw: list[bytes]) -> str | None:
+    return None if ids is None else b"".join([raw[i] for i in ids.tolist()])[1:].decode("utf-8", "surrogatepass")
+
+
 def encode(text: Column, key: Column, model: bytes, seed: int = 0, sharpness: float = 1.0) -> Column:
     """Piece ids (array<int>) of a sampled segmentation of ``text``, drawn by ``seed`` and ``key``.
 
     ``key`` is a long.  A null text gives null and an empty text the piece for the leading
     space alone.
     """
+    python_workers(SparkSession.active())
+
     @F.pandas_udf("array<int>")
     def sampled(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         pieces = _pieces(model, sharpness)
         for texts, keys in batches:
-            seeds = mixed(keys.fillna(0).to_numpy(np.int64).view(np.uint64) * _STEP + np.uint64(seed + 1))
-            out = np.full(len(texts), None, dtype=object)
-            there = np.flatnonzero(texts.notna().to_numpy())
-            sizes = texts.iloc[there].str.len().to_numpy(np.int64)
-            for own in np.split(there, np.flatnonzero(np.diff(np.cumsum(sizes) // PASS_CHARS)) + 1):
-                if len(own):
-                    for i, ids in zip(own, sample_pieces(texts.iloc[own].tolist(), seeds[own], pieces)):
-                        out[i] = ids
-            yield pd.Series(out)
+            yield _sampled(texts, keys, pieces, seed)
 
     return sampled(text, key)
 
 
 def decode(pieces: Column, model: bytes) -> Column:
     """The exact text that piece ids were sampled from; null gives null."""
+    python_workers(SparkSession.active())
+
     @F.pandas_udf("string")
     def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         raw = _pieces(model, 1.0).raw
         for rows in batches:
-            yield pd.Series([
-                None if ids is None else b"".join([raw[i] for i in ids.tolist()])[1:].decode("utf-8", "surrogatepass")
-                for ids in rows
-            ], dtype=object)
+            yield pd.Series([_spelled(ids, raw) for ids in rows], dtype=object)
 
     return joined(pieces)
 
@@ -212,12 +243,25 @@ def with_sampled_pieces(docs: DataFrame, model: bytes, seed: int = 0, sharpness:
     Draws are seeded by doc_id; rows with a null id share the key 0.  A null text has null
     in all three.  Columns of ``docs`` with these names are replaced.
     """
-    ship_package(docs.sparkSession)
+    python_workers(docs.sparkSession)
+
+    @F.pandas_udf("pieces array<int>, lossless boolean")
+    def checked(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        pieces = _pieces(model, sharpness)
+        for texts, keys in batches:
+            found = _sampled(texts, keys, pieces, seed)
+            same = [None if ids is None else _spelled(ids, pieces.raw) == text for ids, text in zip(found, texts)]
+            yield pd.DataFrame({"pieces": found, "lossless": pd.Series(same, dtype=object)})
+
     return (
         docs.drop("pieces", "n_pieces", "lossless")
-        .withColumn("pieces", encode(F.col("text"), F.col("doc_id").cast("long"), model, seed, sharpness))
-        .withColumn("n_pieces", F.when(F.col("pieces").isNotNull(), F.size("pieces")))
-        .withColumn("lossless", decode(F.col("pieces"), model) == F.col("text"))
+        .withColumn("_sampled", checked(F.col("text"), F.col("doc_id").cast("long")))
+        .withColumns({
+            "pieces": F.col("_sampled.pieces"),
+            "n_pieces": F.when(F.col("_sampled.pieces").isNotNull(), F.size("_sampled.pieces")),
+            "lossless": F.col("_sampled.lossless"),
+        })
+        .drop("_sampled")
     )
 
 
