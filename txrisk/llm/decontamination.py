@@ -16,9 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm.common import joined, settled
+from txrisk.llm.common import BROADCAST_ROWS, joined, python_workers, settled
 from txrisk.llm.wordhash import signed, window_hashes, word_hashes
-from txrisk.tables import read_table, ship_package
+from txrisk.tables import read_table
 
 #: Words in the shortest tile.
 TILE_WORDS = 5
@@ -62,12 +62,23 @@ def tiles(text: np.ndarray, item: np.ndarray, least: int = TILE_WORDS) -> list[t
     return found
 
 
-def _seeds(id_name: str):
+def _seeds(id_name: str, wanted: np.ndarray | None = None):
+    """Distinct (seed, id) rows of the texts; with ``wanted``, a sorted array, of these seeds only."""
+
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for key, text in zip(rows[id_name], rows["text"]):
-                seeds = np.unique(window_hashes(word_hashes((text or b"").lower()), TILE_WORDS))
-                yield pd.DataFrame({"seed": signed(seeds), id_name: np.full(len(seeds), key)})
+            words = [word_hashes((text or b"").lower()) for text in rows["text"]]
+            sizes = np.fromiter(map(len, words), np.int64, len(words))
+            seeds = window_hashes(np.concatenate([np.empty(0, np.uint64), *words]), TILE_WORDS)
+            owner = np.repeat(np.arange(len(words)), sizes)
+            whole = owner[: len(seeds)] == owner[len(owner) - len(seeds) :]  # no run crosses into the next text
+            seeds, owner = seeds[whole], owner[: len(seeds)][whole]
+            if wanted is not None:
+                place = np.minimum(np.searchsorted(wanted, seeds), max(len(wanted) - 1, 0))
+                hit = wanted[place] == seeds if len(wanted) else np.zeros(len(seeds), bool)
+                seeds, owner = seeds[hit], owner[hit]
+            found = pd.DataFrame({"seed": signed(seeds), id_name: rows[id_name].to_numpy()[owner]})
+            yield found.drop_duplicates()
 
     return work
 
@@ -92,12 +103,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     under five words, null texts and rows with a null id never match.  Other columns are
     ignored.  Empty tables give no rows.
     """
-    ship_package(docs.sparkSession)
+    python_workers(docs.sparkSession)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), F.col("text").cast("binary"))
     item_seeds = settled(items.mapInPandas(_seeds("item_id"), "seed long, item_id long"))
+    few = item_seeds.select("seed").distinct().limit(BROADCAST_ROWS + 1).toPandas()["seed"].to_numpy(np.int64)
+    # a benchmark with few seeds lets the tasks drop all others before the join
+    wanted = np.sort(few.view(np.uint64)) if len(few) <= BROADCAST_ROWS else None
     pairs = settled(
-        joined(texts.mapInPandas(_seeds("doc_id"), "seed long, doc_id long"), item_seeds, ["seed"])
+        joined(texts.mapInPandas(_seeds("doc_id", wanted), "seed long, doc_id long"), item_seeds, ["seed"])
         .select("doc_id", "item_id").distinct()
     )
     return (
