@@ -192,10 +192,10 @@ def test_roc_points_with_one_class(spark):
     assert sorted((r["threshold"], r["fpr"], r["tpr"]) for r in rows) == [(0.5, 1.0, None), (0.7, 0.5, None)]
 
 
-def test_type_inference_on_built_lines(spark):
+def test_type_inference_on_built_lines(spark, tmp_path):
     # made up for the test: a three-line export with one odd time
     lines = ["id,amount,when,name", "1,2.5,2026-01-01 00:00:00,a", "2,NaN,yesterday,b", "", "3,,2026-01-02 00:00:00,"]
     df = spark.createDataFrame([("f.csv", i + 1, line) for i, line in enumerate(lines)],
                                "blob_name string, line_no bigint, line string")
-    got = {r["column_name"]: (r["inferred_type"], r["cells"]) for r in csv_export.infer_types(df).collect()}
+    got = {r["column_name"]: (r["inferred_type"], r["cells"]) for r in csv_export.infer_types(df, str(tmp_path / "export")).collect()}
     assert got == {"id": ("bigint", 3), "amount": ("double", 2), "when": ("string", 3), "name": ("string", 2)}

@@ -48,6 +48,10 @@ def payload_text(value: str | Column = "record_value") -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
+#: Field of the object that follows each payload while it is read.
+_END = "_end_of_payload"
+
+
 def _text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
 
@@ -85,15 +89,16 @@ def decode(df: DataFrame, value: str = "record_value",
     raw = F.col(value)
     text = raw.cast("string")
     valid = F.is_valid_utf8(text)
-    # Read as the only element of an array: text after the object, or a second
-    # object, then makes the array invalid or longer.
+    # Read as the first element of an array that a marker ends: text after the object
+    # hides the marker, and a second object moves it.
     parsed = F.from_json(
-        F.when(valid, F.concat(F.lit("["), text, F.lit("]"))),
-        T.ArrayType(_text_schema(schema)),
+        F.when(valid, F.concat(F.lit("["), text, F.lit(f', {{"{_END}": "{_END}"}}]'))),
+        T.ArrayType(_text_schema(schema).add(_END, T.StringType())),
         {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"},
     )
     staged = df.withColumn("_all", parsed).select(
-        *df.columns, F.when(F.size("_all") == 1, F.get("_all", F.lit(0))).alias("_j")
+        *df.columns,
+        F.when((F.size("_all") == 2) & (F.get("_all", F.lit(1))[_END] == _END), F.get("_all", F.lit(0))).alias("_j"),
     )
     # Typed values and their failure flags become columns first, so the status
     # test reads them instead of repeating every conversion (keeping the

@@ -1,53 +1,56 @@
-"""True per-account history counts.
+"""True per-account history counts: how many transactions an account made before each one.
 
-For each transaction, the number of distinct earlier transactions of the
-same sending account, ordered by (transaction_time, transaction_id).
-
-A plain window partitioned by account would put a hot account (one account
-may hold a large share of all rows) into a single task.  Instead the count is
-split into a coarse and a fine part: rows are cut into time slices per
-account; a small per-(account, slice) table gives how many rows came in
-earlier slices, and the window only runs inside one (account, slice).  A hot
-account is thus spread over many slices and many tasks.
+Only narrow rows are sorted.  Exact repeats count once; whole rows are compared only for
+the few keys that occur more than once.  Running totals over ranges of (account, time,
+id) spread a busy account over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Width of a time slice (a date_trunc unit); a slice of one account holds at
-# most the rows that account makes in this much time.
-SLICE_UNIT = "hour"
+from txrisk.operators.running import running_totals
 
+KEY = ["account_id", "transaction_time", "transaction_id"]
 
-def account_history_count(payments: DataFrame, slice_unit: str = SLICE_UNIT) -> DataFrame:
-    """(transaction_id, account_id, transaction_time, past_transactions_count) per distinct row."""
-    rows = payments.where(
-        F.col("account_id").isNotNull()
-        & F.col("transaction_time").isNotNull()
-        & F.col("transaction_id").isNotNull()
-    ).distinct()
-    # truncating a zone-less time keeps the order and needs no time zone
-    sliced = rows.withColumn("_slice", F.date_trunc(slice_unit, "transaction_time"))
-    inside = Window.partitionBy("account_id", "_slice").orderBy("transaction_time", "transaction_id")
-    # rows equal in (time, id) but different elsewhere share the rank of the first
-    # The narrow ranked rows are read twice (slice sizes, then the result), so
-    # they are checkpointed once; the wide input is scanned and de-duplicated once.
-    ranked = sliced.select(
-        "transaction_id", "account_id", "transaction_time", "_slice",
-        (F.rank().over(inside) - 1).alias("_rank"),
-    ).checkpoint()
-    per_slice = ranked.groupBy("account_id", "_slice").agg(F.count(F.lit(1)).alias("_n"))
-    # one row per (account, slice): small next to the rows, and a hot account
-    # has many of them, spread over tasks by the shuffle on account
-    earlier = Window.partitionBy("account_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_slice.select(
-        "account_id", "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+
+def distinct_transactions(payments: DataFrame) -> DataFrame:
+    """(account_id, transaction_time, transaction_id, versions): distinct rows per key without a null."""
+    rows = payments.where(" and ".join(f"{c} is not null" for c in KEY))
+    keys = rows.groupBy(*KEY).agg(F.count("*").alias("n")).checkpoint()
+    repeated = rows.join(keys.where("n > 1").select(*KEY), KEY, "left_semi").distinct()
+    return keys.where("n = 1").select(*KEY, F.lit(1).cast("long").alias("versions")).unionByName(
+        repeated.groupBy(*KEY).agg(F.count("*").alias("versions"))
+    )
+
+
+def earlier_transactions(*tables: DataFrame) -> DataFrame:
+    """(account_id, transaction_time, transaction_id, versions, past_transactions_count) over all tables together.
+
+    Repeats are dropped within each table, not between them.  The count takes the
+    account's rows that come strictly earlier by (time, id).
+    """
+    keys = distinct_transactions(tables[0])
+    for table in tables[1:]:
+        keys = keys.unionByName(distinct_transactions(table))
+    keys = keys.groupBy(*KEY).agg(F.sum("versions").alias("versions"))
+    return running_totals(keys, KEY[:1], KEY[1:], ["versions"]).select(
+        *KEY, "versions", F.col("versions_before").cast("long").alias("past_transactions_count")
     )
-    return ranked.join(offsets, ["account_id", "_slice"]).select(
-        "transaction_id",
-        "account_id",
-        "transaction_time",
-        (F.col("_before") + F.col("_rank")).cast("long").alias("past_transactions_count"),
+
+
+def account_history_count(payments: DataFrame) -> DataFrame:
+    """(transaction_id, account_id, transaction_time, past_transactions_count) per distinct row."""
+    return earlier_transactions(payments).select(
+        "transaction_id", "account_id", "transaction_time", "past_transactions_count",
+        F.explode(F.sequence(F.lit(1).cast("long"), "versions")).alias("_version"),
+    ).drop("_version")
+
+
+def with_history_count(new: DataFrame, history: DataFrame) -> DataFrame:
+    """``new`` with past_transactions_count over both tables; null where part of the key is null."""
+    counts = earlier_transactions(history, new).drop("versions")
+    return new.drop("past_transactions_count").join(counts, KEY, "left").select(
+        *[c for c in new.columns if c != "past_transactions_count"], "past_transactions_count"
     )

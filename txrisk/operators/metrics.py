@@ -6,18 +6,16 @@ scoring run once; the partial aggregation shrinks the data to the number of
 distinct scores before any shuffle, and every metric is computed from that
 small table.
 
-Cumulative counts along the score order avoid a window over one partition:
-scores are cut into ``buckets`` value ranges, each range gets the totals of
-all lower ranges from a tiny per-range table, and a window partitioned by
-range adds the running count inside it.
+Cumulative counts along the score order avoid a window over one partition: see
+``running_totals``, which cuts the scores into ranges that hold equally many.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RANGE_BUCKETS = 1024
+from txrisk.operators.running import running_totals
 
 
 def score_counts(df: DataFrame, score: str = "fraud_probability", label: str = "fraud_label") -> DataFrame:
@@ -33,60 +31,27 @@ def score_counts(df: DataFrame, score: str = "fraud_probability", label: str = "
     )
 
 
-def _range_bucket(buckets: int) -> Column:
-    # Monotone in the score, so ranges keep the score order; scores are
-    # probabilities, and anything outside [0, 1] falls into an end range.
-    raw = F.floor(F.col("score") * F.lit(buckets))
-    return F.least(F.greatest(raw, F.lit(0)), F.lit(buckets)).cast("int")
-
-
-def cumulative_below(counts: DataFrame, buckets: int = RANGE_BUCKETS, materialized: bool = False) -> DataFrame:
+def cumulative_below(counts: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Add ``pos_below`` and ``neg_below`` (rows with a strictly lower score) and
-    the class totals ``pos_total`` and ``neg_total``.
-
-    The per-score table is read twice (range totals, then rows), so it is
-    checkpointed first (unless the caller already did): one row per distinct
-    score, written once to the shared checkpoint folder, instead of scoring
-    the input twice.
-    """
-    if not materialized:
-        counts = counts.checkpoint()
-    ranged = counts.withColumn("_range", _range_bucket(buckets))
-    totals = ranged.groupBy("_range").agg(
-        F.sum("pos").alias("_range_pos"), F.sum("neg").alias("_range_neg")
-    )
-    # at most buckets + 1 rows, so ordering them in one partition is cheap
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    offsets = totals.select(
-        "_range",
-        F.coalesce(F.sum("_range_pos").over(before), F.lit(0)).alias("_pos_off"),
-        F.coalesce(F.sum("_range_neg").over(before), F.lit(0)).alias("_neg_off"),
-        F.sum("_range_pos").over(everything).alias("pos_total"),
-        F.sum("_range_neg").over(everything).alias("neg_total"),
-    )
-    inside = Window.partitionBy("_range").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        ranged.join(F.broadcast(offsets), "_range")
-        .withColumn("pos_below", F.col("_pos_off") + F.coalesce(F.sum("pos").over(inside), F.lit(0)))
-        .withColumn("neg_below", F.col("_neg_off") + F.coalesce(F.sum("neg").over(inside), F.lit(0)))
-        .drop("_range", "_pos_off", "_neg_off")
-    )
+    the class totals ``pos_total`` and ``neg_total``, within each group of ``by``."""
+    running = running_totals(counts, by or [], ["score"], ["pos", "neg"])
+    return running.withColumnsRenamed({"pos_before": "pos_below", "neg_before": "neg_below"})
 
 
-def auc_from_counts(counts: DataFrame, materialized: bool = False) -> DataFrame:
-    """One row (auc, rows): exact area under the ROC curve, tied pairs counting half.
+def auc_from_counts(counts: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """(auc, rows), one row or one per group of ``by``: exact area under the ROC curve,
+    tied pairs counting half.
 
     auc = sum over scores of pos * (neg_below + neg / 2) / (P * N); null when a
     class is absent.
     """
-    cum = cumulative_below(counts, materialized=materialized)
-    agg = cum.agg(
+    agg = cumulative_below(counts, by).groupBy(*by or []).agg(
         F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("_wins"),
         F.sum("pos").alias("_p"),
         F.sum("neg").alias("_n"),
     )
     return agg.select(
+        *by or [],
         F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / F.col("_p").cast("double") / F.col("_n"))
         .alias("auc"),
         (F.coalesce(F.col("_p"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).cast("long").alias("rows"),

@@ -133,12 +133,12 @@ def dictionary_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{tables.run_dir(spark, 'dictionaries')}/encoders"
     save_encoders(encoders, path)
     save_encoders(encoders, path)
-    fresh = spark.newSession()
-    reloaded = PipelineModel.load(path)
-    new = tables.read_table(fresh, data_dir, "new_payments")
-    return reloaded.transform(new).select(
-        "transaction_id", "transaction_type_indexed", "device_id_indexed"
-    )
+    with tables.fresh_session(spark) as fresh:
+        reloaded = PipelineModel.load(path)
+        new = tables.read_table(fresh, data_dir, "new_payments")
+        return reloaded.transform(new).select(
+            "transaction_id", "transaction_type_indexed", "device_id_indexed"
+        )
 
 
 # ---------------------------------------------------------------- enrichment

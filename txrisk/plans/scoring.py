@@ -28,16 +28,18 @@ def _scored(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame,
     return score_transactions(stored_scorer(spark, data_dir), tables.read_table(spark, data_dir, table))
 
 
-def _scored_labelled(spark: SparkSession, data_dir: str, test_only: bool = False) -> DataFrame:
+def _scored_labelled(scorer, payments: DataFrame) -> DataFrame:
     # Row filters go before scoring: they reach the Parquet scan, and only the
     # rows that count are scored.
-    rows = tables.read_table(spark, data_dir, "payments").where(F.col("fraud_label").isin(0, 1))
-    if test_only:
-        rows = _test_split(rows)
-    scored, _ = score_transactions(stored_scorer(spark, data_dir), rows)
+    scored, _ = score_transactions(scorer, payments.where(F.col("fraud_label").isin(0, 1)))
     return scored
 
 
+def scored_holdout(scorer, payments: DataFrame) -> DataFrame:
+    """The usable labelled rows of the test split, scored."""
+    return _scored_labelled(scorer, _test_split(payments))
+
+
 def _test_split(df: DataFrame) -> DataFrame:
     return df.where(F.col("transaction_id").isNotNull() & (split_bucket() >= TRAIN_BUCKETS))
 
@@ -96,10 +98,10 @@ def model_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer = stored_scorer(spark, data_dir)
     scorer.save(path)
     scorer.save(path)
-    fresh = spark.newSession()
-    reloaded = ForestScorer.load(fresh, path)
-    scored, _ = score_transactions(reloaded, tables.read_table(fresh, data_dir, "new_payments"))
-    return scored.select("transaction_id", "prediction", "fraud_probability")
+    with tables.fresh_session(spark) as fresh:
+        reloaded = ForestScorer.load(fresh, path)
+        scored, _ = score_transactions(reloaded, tables.read_table(fresh, data_dir, "new_payments"))
+        return scored.select("transaction_id", "prediction", "fraud_probability")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +152,7 @@ def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quality on labelled rows
 
 def _holdout_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.score_counts(_scored_labelled(spark, data_dir, test_only=True))
+    return metrics.score_counts(scored_holdout(stored_scorer(spark, data_dir), tables.read_table(spark, data_dir, "payments")))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +227,7 @@ QUALITY_METRICS = [
 def quality_report(counts: DataFrame) -> DataFrame:
     """(metric, value) rows: AUC, weighted metrics, confusion counts and alerts."""
     counts = counts.checkpoint()
-    auc = metrics.auc_from_counts(counts, materialized=True).select("auc")
+    auc = metrics.auc_from_counts(counts).select("auc")
     weighted = metrics.weighted_from_confusion(metrics.confusion_from_counts(counts, DECISION_THRESHOLD))
     alerts = counts.agg(
         F.coalesce(F.sum(F.when(F.col("score") > F.lit(ALERT_THRESHOLD), F.col("pos") + F.col("neg"))),
@@ -239,7 +241,7 @@ def quality_report(counts: DataFrame) -> DataFrame:
 
 def score_labelled_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of the stored model over all usable labelled payments."""
-    return quality_report(metrics.score_counts(_scored_labelled(spark, data_dir)))
+    return quality_report(metrics.score_counts(_scored_labelled(stored_scorer(spark, data_dir), tables.read_table(spark, data_dir, "payments"))))
 
 
 SWEEP_THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 20)]
@@ -247,12 +249,12 @@ SWEEP_THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 20)]
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts, precision and recall at thresholds 0.05, 0.10, ..., 0.95."""
-    return metrics.threshold_sweep(metrics.score_counts(_scored_labelled(spark, data_dir)), SWEEP_THRESHOLDS)
+    return metrics.threshold_sweep(metrics.score_counts(_scored_labelled(stored_scorer(spark, data_dir), tables.read_table(spark, data_dir, "payments"))), SWEEP_THRESHOLDS)
 
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC curve of the stored model over labelled payments."""
-    return metrics.roc_points(metrics.score_counts(_scored_labelled(spark, data_dir)))
+    return metrics.roc_points(metrics.score_counts(_scored_labelled(stored_scorer(spark, data_dir), tables.read_table(spark, data_dir, "payments"))))
 
 
 # ---------------------------------------------------------------- reports on new payments

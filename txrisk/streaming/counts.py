@@ -1,12 +1,13 @@
-"""Running counts over the scored stream: hourly alert counts and account history.
+"""Running counts over the scored stream: hourly alert counts, counts with a late policy,
+and account history.
 
-Hourly counts come from two stateful queries.  Scored records and alerts per
-hour of transaction time are a plain streaming aggregation whose state holds
-one row per hour, so it stays small however late records arrive; it is
-rewritten whole after every batch (complete mode), which makes the write
-idempotent.  Distinct transactions per hour are counted exactly by
-de-duplicating (hour, transaction id) pairs in state keyed by the pair,
-spread over tasks by the key, and appending first sightings to a file sink.
+Hourly counts keep no stream state.  Each micro-batch writes its own sums and its
+distinct (hour, transaction id) pairs under its batch number, so a batch that is repeated
+after a stop replaces only itself; reading adds the batches up.
+
+With a late policy, an hour closes some time after its end.  Records that arrive later
+are counted apart and kept in a table of their own.  Transaction ids are de-duplicated in
+state that is dropped once the hour has closed.
 
 The account history count keeps one counter per account in
 ``applyInPandasWithState``; each record gets the number of records of its
@@ -16,9 +17,10 @@ account seen before it (within a batch, in time order).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -28,52 +30,106 @@ from txrisk import tables
 HOUR = "1 hour"
 
 
-def _hour(col: str = "transaction_time"):
+def _hour() -> Column:
     # window() works on the zone-less value itself, so the hour never shifts
     # with the session time zone and stays timestamp_ntz
-    return F.window(F.col(col), HOUR).start.alias("window_start")
+    return F.window("transaction_time", HOUR).start
 
 
-def start_hourly_counts(scored: DataFrame, counts_dir: str, pairs_dir: str, checkpoint_dir: str,
-                        available_now: bool = True) -> list[StreamingQuery]:
-    """Start the two hourly-count queries over a stream of routed rows (verdict column)."""
-    rows = scored.where(F.col("verdict").isin("alert", "safe"))
-    per_hour = rows.groupBy(_hour()).agg(
-        F.count(F.lit(1)).alias("scored"),
-        F.sum(F.when(F.col("verdict") == "alert", 1).otherwise(0)).cast("long").alias("alerts"),
-    )
+def _scored(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("verdict").isin("alert", "safe")).withColumn("window_start", _hour())
 
-    def _overwrite(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_dir)
 
-    def _trigger(w):
-        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+def _count_if(condition: Column) -> Column:
+    return F.count(F.when(condition, 1))
 
-    q1 = _trigger(
-        per_hour.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{checkpoint_dir}/per_hour")
-        .foreachBatch(_overwrite)
-    ).start()
-    pairs = rows.where(F.col("transaction_id").isNotNull()).select(_hour(), "transaction_id").dropDuplicates(
-        ["window_start", "transaction_id"]
-    )
-    q2 = _trigger(
-        pairs.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{checkpoint_dir}/pairs")
-    ).start(pairs_dir)
-    return [q1, q2]
-
-
-def read_hourly_counts(spark: SparkSession, counts_dir: str, pairs_dir: str) -> DataFrame:
-    """(window_start, scored, alerts, distinct_transactions) from the two outputs."""
-    counts = spark.read.parquet(counts_dir)
-    distinct = spark.read.parquet(pairs_dir).groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("distinct_transactions")
+
+def start_hourly_counts(scored: DataFrame, out_dir: str, checkpoint_dir: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """Count a stream of routed rows (verdict column) per hour of transaction time."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = _scored(batch)
+        sums = rows.groupBy("window_start").agg(
+            F.count("*").alias("scored"), _count_if(F.col("verdict") == "alert").alias("alerts")
+        )
+        sums.write.mode("overwrite").parquet(f"{out_dir}/sums/batch={batch_id}")
+        ids = rows.where("transaction_id is not null").select("window_start", "transaction_id").distinct()
+        ids.write.mode("overwrite").parquet(f"{out_dir}/ids/batch={batch_id}")
+
+    return _started(scored.writeStream.foreachBatch(write), checkpoint_dir, available_now)
+
+
+def _started(writer, checkpoint_dir: str, available_now: bool, path: str | None = None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(path) if path else writer.start()
+
+
+def _with_distinct(sums: DataFrame, ids: DataFrame, columns: list[str]) -> DataFrame:
+    sums = sums.groupBy("window_start").agg(*[F.sum(c).alias(c) for c in columns])
+    distinct = ids.groupBy("window_start").agg(F.countDistinct("transaction_id").alias("n"))
+    return sums.join(distinct, "window_start", "left").select(
+        "window_start", *columns[:2], F.coalesce("n", F.lit(0)).alias("distinct_transactions"), *columns[2:]
     )
-    return counts.join(distinct, "window_start", "left").select(
-        "window_start", "scored", "alerts",
-        F.coalesce(F.col("distinct_transactions"), F.lit(0)).cast("long").alias("distinct_transactions"),
+
+
+def read_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(window_start, scored, alerts, distinct_transactions) over all batches so far."""
+    sums, ids = spark.read.parquet(f"{out_dir}/sums"), spark.read.parquet(f"{out_dir}/ids")
+    return _with_distinct(sums, ids, ["scored", "alerts"])
+
+
+@dataclass
+class LatePolicy:
+    """How long an hour takes records after its end, and how far apart in broker time the
+    topic's partitions may be read; both in hours."""
+
+    lateness: int = 24
+    disorder: int = 1
+
+    def on_time(self) -> Column:
+        closes = F.col("window_start") + F.expr(f"interval {self.lateness + 1} hours")
+        return F.col("record_ts") < closes
+
+
+def instant(time: Column) -> Column:
+    """A zone-less time as the instant it names in UTC, whatever the session's time zone."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time))
+
+
+def start_counts_with_late_policy(scored: DataFrame, out_dir: str, checkpoint_dir: str,
+                                  policy: LatePolicy = LatePolicy(), available_now: bool = True) -> list[StreamingQuery]:
+    """Count routed rows per hour, late ones apart; late rows also go to ``<out_dir>/late``.
+
+    An id is forgotten when its hour has closed, which bounds the state by the ids of
+    about ``lateness + disorder`` hours.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = _scored(batch).withColumn("on_time", policy.on_time())
+        on_time, alert = F.col("on_time"), F.col("verdict") == "alert"
+        sums = rows.groupBy("window_start").agg(
+            _count_if(on_time).alias("scored"), _count_if(on_time & alert).alias("alerts"),
+            _count_if(~on_time).alias("late_scored"), _count_if(~on_time & alert).alias("late_alerts"),
+        )
+        sums.write.mode("overwrite").parquet(f"{out_dir}/sums/batch={batch_id}")
+        rows.where(~on_time).drop("on_time").write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}")
+
+    tally = _started(scored.writeStream.foreachBatch(write), f"{checkpoint_dir}/sums", available_now)
+    ids = _scored(scored).where(policy.on_time() & F.col("transaction_id").isNotNull()).select(
+        "window_start", "transaction_id", instant(F.col("record_ts")).alias("arrived")
     )
+    # an on-time repeat follows the first record by less than the hour, the lateness and the disorder
+    ids = ids.withWatermark("arrived", f"{policy.lateness + policy.disorder + 1} hours")
+    first = ids.dropDuplicatesWithinWatermark(["window_start", "transaction_id"])
+    return [tally, _started(first.writeStream.format("parquet"), f"{checkpoint_dir}/ids", available_now, f"{out_dir}/ids")]
+
+
+def read_counts_with_late_policy(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(window_start, scored, alerts, distinct_transactions, late_scored, late_alerts) so far."""
+    sums, ids = spark.read.parquet(f"{out_dir}/sums"), spark.read.parquet(f"{out_dir}/ids")
+    return _with_distinct(sums, ids, ["scored", "alerts", "late_scored", "late_alerts"])
 
 
 HISTORY_SCHEMA = (
@@ -84,14 +140,14 @@ HISTORY_SCHEMA = (
 
 def _count_history(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     seen = state.get[0] if state.exists else 0
-    for pdf in batches:
-        pdf = pdf.sort_values(["transaction_time", "transaction_id", "topic_partition", "record_offset"],
-                              kind="stable", na_position="last")
-        pdf = pdf.assign(past_transactions_count=range(seen, seen + len(pdf)))
-        seen += len(pdf)
-        yield pdf[["topic_partition", "record_offset", "account_id", "transaction_id",
-                   "transaction_time", "past_transactions_count"]]
-    state.update((seen,))
+    # a large group arrives in several pieces; its narrow rows are ordered as a whole
+    rows = pd.concat(list(batches)).sort_values(
+        ["transaction_time", "transaction_id", "topic_partition", "record_offset"], kind="stable", na_position="last"
+    )
+    yield rows.assign(past_transactions_count=range(seen, seen + len(rows)))[
+        ["topic_partition", "record_offset", "account_id", "transaction_id", "transaction_time", "past_transactions_count"]
+    ]
+    state.update((seen + len(rows),))
 
 
 def account_history_stream(decoded: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ import pathlib
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +50,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+@contextmanager
+def fresh_session(spark: SparkSession) -> Iterator[SparkSession]:
+    """A new session, active inside the block, so that models are loaded in it."""
+    fresh = spark.newSession()
+    fresh.createDataFrame([], "x int")  # creating a table makes its session the active one
+    try:
+        yield fresh
+    finally:
+        spark.createDataFrame([], "x int")
+
+
 _shipped: set[str] = set()
 
 
