@@ -29,7 +29,7 @@ from txrisk.tables import read_table
 SPACE = "▁"
 STRETCH = re.compile(r"\n| *[^ \n]+| +")
 #: Characters that one pass over the lattice holds; longer texts are one pass each.
-PASS_CHARS = 100_000
+PASS_CHARS = 500_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -63,8 +63,11 @@ class Pieces:
         self.ids = np.fromiter(known.values(), np.int64)[order]
         self.log_p = -sharpness * np.log(ranks[order] + 10)
         self.fallback = -sharpness * np.log(10.0 * size)
-        self.seen = np.zeros(1 << 20, bool)
-        self.seen[(self.hashes >> np.uint64(44)).astype(np.int64)] = True
+        # where the hashes that start with the same 20 bits begin, and how many there are at most
+        heads = (self.hashes >> np.uint64(44)).astype(np.int64)
+        self.first = np.full(1 << 20, -1, np.int32)
+        self.first[heads[::-1]] = np.arange(len(heads))[::-1]
+        self.crowd = int(np.bincount(heads).max())
 
     @staticmethod
     def _hash(piece: str) -> int:
@@ -84,9 +87,12 @@ class Pieces:
             inside = left[at] >= length
             at, hashes = at[inside], hashes[inside]
             hashes = mixed(hashes * _STEP + points[at + length - 1] + np.uint64(1))
-            maybe = np.flatnonzero(self.seen[(hashes >> np.uint64(44)).astype(np.int64)])
-            where = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), len(self.hashes) - 1)
-            same = self.hashes[where] == hashes[maybe]
+            where = self.first[(hashes >> np.uint64(44)).astype(np.int64)]
+            maybe = np.flatnonzero(where >= 0)
+            where, wanted = where[maybe], hashes[maybe]
+            for _ in range(self.crowd - 1):
+                where = np.minimum(where + (self.hashes[where] < wanted), len(self.hashes) - 1)
+            same = self.hashes[where] == wanted
             maybe, where = maybe[same], where[same]
             found.append((at[maybe], np.full(len(maybe), length), self.ids[where], self.log_p[where]))
             if length == 1:  # characters that the vocabulary lacks are written as bytes
@@ -166,8 +172,13 @@ def _sample_stretches(
     while len(active):
         state = mixed(state + _STEP)
         at = rank[node]
-        edge = np.searchsorted(running, at + (state >> np.uint64(11)) * 2.0**-53)
-        edge = np.clip(edge, nodes[at], last[at])
+        # few pieces end at one place, so the drawn one is found by stepping through them
+        drawn_at, edge, final = at + (state >> np.uint64(11)) * 2.0**-53, nodes[at], last[at]
+        going = np.flatnonzero((running[edge] < drawn_at) & (edge < final))
+        while len(going):
+            edge[going] += 1
+            now = edge[going]
+            going = going[(running[now] < drawn_at[going]) & (now < final[going])]
         drawn.append((active, edge))
         node = source[edge]
         going = node != first_node[which[active]]
