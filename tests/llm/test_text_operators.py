@@ -13,7 +13,7 @@ sys.path.insert(0, str(Path(__file__).parent))
 from corpus import SCHEMA, corpus, sentence, varied
 
 from txrisk.llm.decontamination import contaminated
-from txrisk.llm.lines import SIMILARITY, links_between_components, may_be_similar, shingle_hashes, similar, sketch, without_near_lines
+from txrisk.llm.lines import SIMILARITY, links_between_components, may_be_similar, shingle_hashes, similar, similar_texts, sketches, without_near_lines
 from txrisk.llm.privacy import assign_surrogates, entities, with_surrogates
 from txrisk.llm.sampling import with_sampled_pieces
 
@@ -37,9 +37,13 @@ def test_sketches_never_exclude_similar_lines(spark):
     for size in (1, 3, 12, 13, 60, 400):
         line = sentence(rng, size)
         for other in (line, line + " x", line.replace("a", "b", 2), line + line[: len(line) // 5], sentence(rng, size)):
-            a, b = (np.unique(shingle_hashes(x + "....")) for x in (line, other))
+            both = [x + "...." for x in (line, other)]
+            a, b = (np.unique(shingle_hashes(x)) for x in both)
             similar = len(np.intersect1d(a, b)) >= SIMILARITY * len(np.union1d(a, b))
-            rows.append((len(a), sketch(a).tolist(), len(b), sketch(b).tolist(), similar))
+            assert similar_texts(both[:1], both[1:])[0] == similar
+            sizes, bits = sketches(both)
+            assert sizes.tolist() == [len(a), len(b)]
+            rows.append((len(a), bits[0].tolist(), len(b), bits[1].tolist(), similar))
     table = spark.createDataFrame(rows, "size_a long, a array<long>, size_b long, b array<long>, similar boolean")
     verdicts = table.select("similar", may_be_similar(*(F.col(x) for x in ("size_a", "a", "size_b", "b")))).collect()
     assert all(possible for similar, possible in verdicts if similar)
@@ -67,7 +71,7 @@ def test_chains_of_edits_in_large_buckets_match_brute_force(spark):
     shingles = [np.unique(shingle_hashes(x)) for x in lines]
     pairs = [(i, k) for k in range(len(lines)) for i in range(k) if similar(shingles[i], shingles[k])]
     # all lines in one bucket, and no component known
-    table = [(7, i, len(x), sketch(x).tolist()) for i, x in enumerate(shingles)]
+    table = [(7, i, size, bits) for i, (size, bits) in enumerate(zip(*(x.tolist() for x in sketches(lines))))]
     bucket = spark.createDataFrame(table, "band long, line long, size long, sketch array<long>")
     none = spark.createDataFrame([], "node long, component long")
     texts = spark.createDataFrame([*enumerate(lines)], "line long, text string")
