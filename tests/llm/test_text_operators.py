@@ -75,7 +75,7 @@ def test_chains_of_edits_in_large_buckets_match_brute_force(spark):
     bucket = spark.createDataFrame(table, "band long, line long, size long, sketch array<long>")
     none = spark.createDataFrame([], "node long, component long")
     texts = spark.createDataFrame([*enumerate(lines)], "line long, text string")
-    found = [tuple(r) for r in links_between_components(bucket, none, texts).collect()]
+    found = [tuple(r) for r in links_between_components(bucket, none, lambda _: texts).collect()]
     assert {tuple(sorted(x)) for x in found} <= set(pairs)
 
     def groups(links):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +62,27 @@ def joined(large: DataFrame, small: DataFrame, keys: list[str], how: str = "inne
     return large.join(F.broadcast(small) if few else small, keys, how)
 
 
+#: Bits of a ``hash_filter``, as a power of two: 8 MB, however many hashes it holds.
+FILTER_BITS = 26
+
+
+def hash_filter(hashes: DataFrame) -> np.ndarray:
+    """A table of fixed size that tells which hashes may be in the one long column of ``hashes``."""
+    place = F.col(hashes.columns[0]).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    bits = hashes.select(
+        F.shiftright(place, 6).alias("word"), F.expr("1L").alias("one"), place.bitwiseAND(F.lit(63)).cast("int").alias("bit")
+    ).groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toPandas()
+    out = np.zeros(1 << FILTER_BITS - 6, np.uint64)
+    out[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
+    return out
+
+
+def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which unsigned hashes a filter may hold; none that it holds is missed."""
+    place = hashes & np.uint64((1 << FILTER_BITS) - 1)
+    return bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) > 0
+
+
 def ids_identify_rows(docs: DataFrame) -> bool:
     """Whether every row has a doc_id of its own."""
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).groupBy("doc_id").count()

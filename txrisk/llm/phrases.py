@@ -17,10 +17,10 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txrisk.llm.common import python_workers, settled
+from txrisk.llm.common import hash_filter, may_hold, python_workers, settled
 from txrisk.tables import read_table
 
 LONGEST = 3
@@ -30,8 +30,6 @@ BURST, HELD = 1 << 18, 1 << 21
 ID_BITS = 21
 #: Windows that are counted at once.
 SLICE = 1 << 20
-#: Bits of the filter that tells tasks which phrases are frequent, whatever their number.
-FILTER_BITS = 26
 #: Parts into which the phrases of one first word are dealt.
 PARTS = 64
 
@@ -69,12 +67,17 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), words]), pieces
 
 
-def _filter_places(lang: int, hashes: list[np.ndarray]) -> np.ndarray:
-    """Places in the filter of phrases of one or two words, from the words' hashes."""
-    key = hashes[0] ^ np.uint64(lang)
-    if len(hashes) == 2:
-        key = key ^ (hashes[1] << np.uint64(1) | hashes[1] >> np.uint64(63))
-    return key & np.uint64((1 << FILTER_BITS) - 1)
+def _phrase_hashes(lang: int, words: list[np.ndarray]) -> np.ndarray:
+    """Hashes of phrases of one or two words, from the words' hashes; ``_phrase_hash`` does the same in Spark."""
+    key = words[0] ^ np.uint64(lang)
+    return key if len(words) == 1 else key ^ (words[1] << np.uint64(1) | words[1] >> np.uint64(63))
+
+
+def _phrase_hash() -> Column:
+    turned = F.xxhash64("tail")
+    turned = F.shiftleft(turned, 1).bitwiseOR(F.shiftrightunsigned(turned, 63))
+    key = F.xxhash64("lang").bitwiseXOR(F.xxhash64("head"))
+    return F.when(F.col("tail").isNull(), key).otherwise(key.bitwiseXOR(turned))
 
 
 class PhraseTrie:
@@ -165,8 +168,8 @@ def _counter(size: int, frequent: np.ndarray | None):
                     hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in distinct.to_pylist()), np.uint64, len(distinct))
                     seed = xxhash.xxh64_intdigest(lang, 42)
                     for k in (0, 1):  # both parts that lack one word at an end
-                        part = _filter_places(seed, [hashes[ids[starts + k + j]] for j in range(size - 1)])
-                        starts = starts[frequent[part >> np.uint64(6)] >> (part & np.uint64(63)) & np.uint64(1) > 0]
+                        part = _phrase_hashes(seed, [hashes[ids[starts + k + j]] for j in range(size - 1)])
+                        starts = starts[may_hold(frequent, part)]
                 for low in range(0, len(starts), SLICE):
                     own = ids[starts[low : low + SLICE] + np.arange(size)[:, None]]
                     used = np.unique(own)
@@ -189,21 +192,6 @@ def _counter(size: int, frequent: np.ndarray | None):
     return work
 
 
-def _frequent_bits(phrases: DataFrame) -> np.ndarray:
-    """A filter of fixed size that holds every phrase of a table (lang, head, tail)."""
-    turned = F.xxhash64("tail")
-    turned = F.shiftleft(turned, 1).bitwiseOR(F.shiftrightunsigned(turned, 63))
-    key = F.xxhash64("lang").bitwiseXOR(F.xxhash64("head"))
-    key = F.when(F.col("tail").isNull(), key).otherwise(key.bitwiseXOR(turned))
-    place = key.bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    bits = phrases.where("head is not null").select(
-        F.shiftright(place, 6).alias("word"), F.expr("1L").alias("one"), place.bitwiseAND(F.lit(63)).cast("int").alias("bit")
-    ).groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toPandas()
-    out = np.zeros(1 << FILTER_BITS - 6, np.uint64)
-    out[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
-    return out
-
-
 def phrase_counts(docs: DataFrame, least: int) -> list[DataFrame]:
     """Tables (lang, head, tail, n) of the words, pairs and triples with ``least`` occurrences or more.
 
@@ -219,7 +207,7 @@ def phrase_counts(docs: DataFrame, least: int) -> list[DataFrame]:
         merged = runs.groupBy("lang", "head", "part", "tail").agg(F.sum("n").alias("n")).drop("part")
         levels.append(settled(merged.where((F.col("n") >= least) | F.col("head").isNull())))
         if size < LONGEST:
-            frequent = _frequent_bits(levels[-1])
+            frequent = hash_filter(levels[-1].where("head is not null").select(_phrase_hash()))
     return levels
 
 
