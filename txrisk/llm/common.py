@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,14 +67,31 @@ def joined(large: DataFrame, small: DataFrame, keys: list[str], how: str = "inne
 FILTER_BITS = 26
 
 
+#: Bits of a filter that one row holds on the way to the driver, as a power of two.
+_BLOCK_BITS = 19
+
+
+def _filter_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks: dict[int, np.ndarray] = {}
+    for rows in batches:
+        places = rows.column("place").to_numpy()
+        for block in np.unique(places >> _BLOCK_BITS).tolist():
+            bits = blocks.setdefault(block, np.zeros(1 << _BLOCK_BITS, bool))
+            bits[places[places >> _BLOCK_BITS == block] & (1 << _BLOCK_BITS) - 1] = True
+    packed = [np.packbits(bits, bitorder="little").tobytes() for bits in blocks.values()]
+    columns = [pa.array(list(blocks), pa.int64()), pa.array(packed, pa.binary())]
+    yield pa.RecordBatch.from_arrays(columns, ["block", "bits"])
+
+
 def hash_filter(hashes: DataFrame) -> np.ndarray:
     """A table of fixed size that tells which hashes may be in the one long column of ``hashes``."""
-    place = F.col(hashes.columns[0]).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    bits = hashes.select(
-        F.shiftright(place, 6).alias("word"), F.expr("1L").alias("one"), place.bitwiseAND(F.lit(63)).cast("int").alias("bit")
-    ).groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toPandas()
+    python_workers(hashes.sparkSession)
+    place = F.col(hashes.columns[0]).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).alias("place")
+    dealt = hashes.select(place).repartition(F.shiftright("place", _BLOCK_BITS))
     out = np.zeros(1 << FILTER_BITS - 6, np.uint64)
-    out[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
+    words = 1 << _BLOCK_BITS - 6
+    for row in dealt.mapInArrow(_filter_blocks, "block long, bits binary").collect():
+        out[row["block"] * words : (row["block"] + 1) * words] = np.frombuffer(row["bits"], np.uint64)
     return out
 
 
