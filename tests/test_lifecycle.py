@@ -121,25 +121,25 @@ def test_only_a_strictly_better_model_goes_live(spark, small_dir, tmp_path):
     assert registry.live() is None
     scorer = scoring.stored_scorer(spark, small_dir)
     scorer.save(f"{tmp_path}/a")
-    registry.promote("forest", f"{tmp_path}/a")
+    registry.promote(f"{tmp_path}/a")
     files = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*")}
     for new, old in ((0.7, 0.7), (0.6, 0.7), (None, 0.7), (0.7, None)):
-        assert not registry.promote_if_better("forest", f"{tmp_path}/b", new, old)
+        assert not registry.promote_if_better(f"{tmp_path}/b", new, old)
     assert files == {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*")}
-    assert registry.load().trees == scorer.trees
-    assert registry.promote_if_better("forest", f"{tmp_path}/a", 0.8, 0.7) and registry.live().version == 2
+    assert registry.load().forest.toDebugString == scorer.forest.toDebugString
+    assert registry.promote_if_better(f"{tmp_path}/a", 0.8, 0.7) and registry.live().version == 2
 
 
 def test_promotion_report(spark, small_dir, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path))
     scoring.stored_scorer(spark, small_dir).save(f"{tmp_path}/stored")
-    registry.promote("forest", f"{tmp_path}/stored")
+    registry.promote(f"{tmp_path}/stored")
     payments = spark.read.parquet(f"{small_dir}/payments.parquet")
     report = {r["model"]: r for r in lifecycle.promote_better_model_job(registry, payments, f"{tmp_path}/new", [5], [3]).collect()}
     assert report["current"]["auc"] == scoring.roc_auc(spark, small_dir).first()["auc"]
     assert report["current"]["rows"] == report["new"]["rows"]
     assert report["new"]["live"] == (report["new"]["auc"] > report["current"]["auc"]) != report["current"]["live"]
-    assert registry.live().kind == ("pipeline" if report["new"]["live"] else "forest")
+    assert registry.live().path == f"{tmp_path}/{'new/model' if report['new']['live'] else 'stored'}"
 
 
 def test_best_model_refits_the_winner_of_the_grid(spark, small_dir, monkeypatch):

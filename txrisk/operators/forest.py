@@ -1,98 +1,50 @@
-"""A stored random forest, scored as one Spark expression.
-
-The forest arrives as node rows ``(tree_id, node_id, left_child, right_child,
-feature_index, split_values, num_categories, impurity_stats, ...)``.  A row
-goes left when its slot value is at most the threshold (``num_categories`` is
--1) or is one of the listed categories.  A leaf's fraud share is
-``impurity_stats[1] / sum(impurity_stats)``; the forest's fraud probability is
-the mean share over its trees.
-
-The nodes are model state: their number is checked, then each tree becomes a
-nested ``CASE WHEN`` over the slot columns.  Scoring is then an ordinary
-projection that Catalyst compiles into whole-stage generated code, with no
-Python in the row path and no join.
+"""A forest stored as node rows: turned into an MLlib model, weighed and explained.
+
+Each row holds one node ``(tree_id, node_id, left_child, right_child, feature_index,
+split_values, num_categories, impurity_stats, ...)``.  These are the fields of MLlib's own
+saved forests, so writing them in that layout is all it takes to load the forest as a
+``RandomForestClassificationModel``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.schema import FEATURE_COLS, SLOT_COLS
-
-# A forest compiled into one expression must stay small enough to generate
-# code for; larger forests belong in an MLlib model.
-MAX_NODES = 20_000
-
-NODE_COLUMNS = [
-    "tree_id",
-    "node_id",
-    "left_child",
-    "right_child",
-    "feature_index",
-    "split_values",
-    "num_categories",
-    "impurity_stats",
-]
-
-
-def load_nodes(nodes: DataFrame, max_nodes: int = MAX_NODES) -> dict[int, dict[int, dict]]:
-    """Gather the node rows (checked for size) as ``{tree: {node: row}}``."""
-    rows = nodes.select(*NODE_COLUMNS).distinct().limit(max_nodes + 1).collect()
-    if len(rows) > max_nodes:
-        raise ValueError(f"forest has more than {max_nodes} nodes; score it with MLlib")
-    trees: dict[int, dict[int, dict]] = {}
-    for r in rows:
-        trees.setdefault(int(r["tree_id"]), {})[int(r["node_id"])] = r.asDict()
-    return trees
-
-
-def _leaf_share(stats: list[float]) -> float:
-    total = float(stats[0]) + float(stats[1])
-    return float(stats[1]) / total if total else 0.0
-
-
-def _double(v: float) -> str:
-    """An exact Spark SQL double literal."""
-    v = float(v)
-    if v != v or v in (float("inf"), float("-inf")):
-        raise ValueError(f"split value {v} is not a finite number")
-    return f"{v!r}".upper() + "D"
-
-
-def _tree_sql(tree: dict[int, dict], slots: list[str]) -> str:
-    def walk(node_id: int, depth: int) -> str:
-        if depth > 64:
-            raise ValueError("tree deeper than 64 levels")
-        node = tree[node_id]
-        if node["left_child"] == -1:
-            return _double(_leaf_share(node["impurity_stats"]))
-        x = slots[node["feature_index"]]
-        if node["num_categories"] == -1:
-            goes_left = f"{x} <= {_double(node['split_values'][0])}"
-        else:
-            goes_left = f"{x} IN ({', '.join(_double(v) for v in node['split_values'])})"
-        left = walk(node["left_child"], depth + 1)
-        right = walk(node["right_child"], depth + 1)
-        return f"CASE WHEN {goes_left} THEN {left} ELSE {right} END"
-
-    return walk(0, 0)
-
-
-def forest_probability_sql(trees: dict[int, dict[int, dict]], slots: list[str] | None = None) -> str:
-    """Mean leaf fraud share over the trees, as one SQL expression over the slot columns.
-
-    Built as text and parsed once by Spark, so even a forest of thousands of
-    nodes costs a single call to turn into a Column.
-    """
-    slots = slots or [f"`{s}`" for s in SLOT_COLS]
-    parts = [f"({_tree_sql(trees[t], slots)})" for t in sorted(trees)]
-    return f"({' + '.join(parts)}) / {_double(len(trees))}"
+from txrisk.schema import FEATURE_COLS
+
+_CLASSES = "org.apache.spark.ml.classification"
 
 
-def forest_probability(trees: dict[int, dict[int, dict]], slots: list[str] | None = None) -> Column:
-    """Mean leaf fraud share over the trees, as a Column."""
-    return F.expr(forest_probability_sql(trees, slots))
+def _metadata(model: str, uid: str, version: str, **extra) -> str:
+    """Metadata of a saved model; parameters that scoring doesn't need keep their defaults."""
+    return json.dumps({"class": f"{_CLASSES}.{model}", "timestamp": 0, "sparkVersion": version, "uid": uid,
+                       "paramMap": {"impurity": "gini"}, "defaultParamMap": {}, **extra})
+
+
+def mllib_forest(nodes: DataFrame, path: str) -> RandomForestClassificationModel:
+    """Write the stored forest to ``path`` in MLlib's layout and load it.  Repeated rows count once."""
+    spark = nodes.sparkSession
+    split = F.struct(
+        F.col("feature_index").alias("featureIndex"), F.col("split_values").alias("leftCategoriesOrThreshold"),
+        F.col("num_categories").alias("numCategories"),
+    )
+    node = F.struct(
+        F.col("node_id").alias("id"), "prediction", "impurity", F.col("impurity_stats").alias("impurityStats"),
+        F.col("raw_count").alias("rawCount"), "gain", F.col("left_child").alias("leftChild"),
+        F.col("right_child").alias("rightChild"), split.alias("split"),
+    )
+    nodes.distinct().select(F.col("tree_id").alias("treeID"), node.alias("nodeData")).write.mode("overwrite").parquet(f"{path}/data")
+    trees = sorted(r["treeID"] for r in spark.read.parquet(f"{path}/data").select("treeID").distinct().collect())
+    about = [(t, _metadata("DecisionTreeClassificationModel", f"tree_{t}", spark.version), 1.0) for t in trees]
+    spark.createDataFrame(about, "_1 int, _2 string, _3 double").write.mode("overwrite").parquet(f"{path}/treesMetadata")
+    forest = _metadata("RandomForestClassificationModel", "stored_forest", spark.version,
+                       numFeatures=len(FEATURE_COLS), numClasses=2, numTrees=len(trees))
+    spark.createDataFrame([(forest,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/metadata")
+    return RandomForestClassificationModel.load(path)
 
 
 def feature_importance(nodes: DataFrame) -> DataFrame:
@@ -133,3 +85,35 @@ def feature_importance(nodes: DataFrame) -> DataFrame:
         )
         .orderBy("slot")
     )
+
+
+def leaf_contributions(nodes: DataFrame) -> DataFrame:
+    """(tree, leaf, root_share, contributions) per leaf of a stored forest.
+
+    A node's share is the part of fraud among its training rows.  Each step down the
+    tree adds the change of the share to the slot that was tested; ``contributions`` has
+    the sums per slot on the way to the leaf.  Leaves are numbered from left to right, as
+    MLlib numbers them.  One join per level follows all trees at once.
+    """
+    stats = F.col("impurity_stats")
+    tree = nodes.distinct().select(
+        "tree_id", "node_id", "left_child", "right_child", "feature_index", (stats[1] / (stats[0] + stats[1])).alias("share")
+    ).checkpoint()
+    child = tree.withColumnsRenamed({c: f"_{c}" for c in tree.columns if c != "tree_id"})
+    none = F.array_repeat(F.lit(0.0), len(FEATURE_COLS))
+    level = tree.where("node_id = 0").select("*", F.col("share").alias("root_share"), none.alias("contributions"), F.lit("").alias("way"))
+    leaves = level.where("left_child = -1")
+    while not (inner := level.where("left_child <> -1")).isEmpty():
+        added = F.transform(
+            "contributions", lambda c, i: F.when(i == F.col("feature_index"), c + F.col("_share") - F.col("share")).otherwise(c)
+        )
+        turn = F.when(F.col("_node_id") == F.col("left_child"), "0").otherwise("1")
+        step = inner.join(child, "tree_id").where("_node_id in (left_child, right_child)").withColumns(
+            {"contributions": added, "way": F.concat("way", turn)}
+        )
+        level = step.select(
+            "tree_id", *[F.col(f"_{c}").alias(c) for c in tree.columns if c != "tree_id"], "root_share", "contributions", "way"
+        ).checkpoint()
+        leaves = leaves.unionByName(level.where("left_child = -1"))
+    order = F.row_number().over(Window.partitionBy("tree_id").orderBy("way")) - 1
+    return leaves.select(F.col("tree_id").alias("tree"), order.alias("leaf"), "root_share", "contributions")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txrisk.functions import features as feat
 from txrisk.functions.json_codec import decode, payload_text
 from txrisk.functions.numeric import is_finite
+from txrisk.schema import MESSAGE_TRANSACTION
 
 
 def decoded_records(records: DataFrame) -> DataFrame:
@@ -87,3 +88,25 @@ def lateness(decoded: DataFrame) -> DataFrame:
         .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("records"), F.max("delay").alias("max_delay_seconds"))
     )
+
+
+def latest_transactions(decoded: DataFrame) -> DataFrame:
+    """The decoded columns of each transaction_id's latest record, taken whole.
+
+    Latest means the highest (broker time, partition, offset).  Only records that decode
+    and have an id count.
+    """
+    columns = MESSAGE_TRANSACTION.fieldNames()
+    order = F.struct("record_ts", "topic_partition", "record_offset")
+    usable = decoded.where("status = 'ok' and transaction_id is not null")
+    last = usable.groupBy("transaction_id").agg(F.max_by(F.struct(*columns[1:]), order).alias("last"))
+    return last.select("transaction_id", "last.*")
+
+
+def without_a_transaction(decoded: DataFrame) -> DataFrame:
+    """(topic_partition, record_offset, raw, reason) of records that name no transaction:
+    'empty', 'corrupt' or 'null_id'."""
+    reason = F.when(F.col("status") != "ok", F.col("status")).when(F.col("transaction_id").isNull(), "null_id")
+    return decoded.withColumn("reason", reason).where("reason is not null").select(
+        "topic_partition", "record_offset", payload_text("record_value").alias("raw"), "reason"
+    )

@@ -13,22 +13,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.operators.scoring import ForestScorer, PipelineScorer
-
-KINDS = {"forest": ForestScorer, "pipeline": PipelineScorer}
+from txrisk.operators.scoring import PipelineScorer
 
 
 @dataclass
 class LiveModel:
-    """Version, kind and path of the model in use."""
+    """Version and path of the model in use."""
 
     version: int
-    kind: str
     path: str
 
 
 class ModelRegistry:
-    """Promotions under ``folder``, in a table (version, kind, path, promoted_at)."""
+    """Promotions under ``folder``, in a table (version, path, promoted_at)."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.table = spark, f"{folder}/promotions"
@@ -41,26 +38,26 @@ class ModelRegistry:
             if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
             return None
-        return row and LiveModel(row["version"], row["kind"], row["path"])
+        return row and LiveModel(row["version"], row["path"])
 
-    def load(self) -> ForestScorer | PipelineScorer:
+    def load(self) -> PipelineScorer:
         """The live model, ready to score."""
         live = self.live()
         if live is None:
             raise LookupError(f"no model was promoted in {self.table}")
-        return KINDS[live.kind].load(self.spark, live.path)
+        return PipelineScorer.load(self.spark, live.path)
 
-    def promote(self, kind: str, path: str) -> LiveModel:
+    def promote(self, path: str) -> LiveModel:
         """Make the complete model saved at ``path`` the live one."""
         live = self.live()
-        new = LiveModel(live.version + 1 if live else 1, kind, path)
-        row = self.spark.createDataFrame([(new.version, kind, path)], "version int, kind string, path string")
+        new = LiveModel(live.version + 1 if live else 1, path)
+        row = self.spark.createDataFrame([(new.version, path)], "version int, path string")
         row.withColumn("promoted_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self.table)
         return new
 
-    def promote_if_better(self, kind: str, path: str, auc: float | None, live_auc: float | None) -> bool:
+    def promote_if_better(self, path: str, auc: float | None, live_auc: float | None) -> bool:
         """Promote only a strictly higher AUC; on a tie or a missing AUC the live model stays."""
         better = auc is not None and live_auc is not None and auc > live_auc
         if better:
-            self.promote(kind, path)
+            self.promote(path)
         return better

@@ -1,28 +1,28 @@
 """Scoring: dictionaries + forest applied to transactions, batch or stream.
 
-Two kinds of model share one interface.  ``ForestScorer`` holds fixed
-dictionaries and a stored forest compiled into an expression;
-``PipelineScorer`` wraps a trained MLlib ``PipelineModel`` (indexers,
-assembler, random forest).  Both take rows that already carry the row
-features and are usable, and add the slots, ``fraud_probability`` and
-``prediction``.  Nothing here keeps state between rows, so the same call
-scores a static DataFrame or a streaming one.
+``PipelineScorer`` wraps an MLlib ``PipelineModel`` (indexers, assembler, random forest),
+trained here or put together from stored tables.  It takes rows that already carry the row
+features and are usable, and adds the slots, ``fraud_probability`` and ``prediction``.
+Nothing here keeps state between rows, so the same call scores a static DataFrame or a
+streaming one.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators import dictionaries as dicts
 from txrisk.operators import forest
-from txrisk.operators.assembly import slot_columns, split_usable
+from txrisk.operators.assembly import split_usable, vector_assembler
 from txrisk.functions.features import with_row_features
 from txrisk.schema import ALERT_THRESHOLD, DECISION_THRESHOLD, FEATURE_COLS, SLOT_COLS
+from txrisk.tables import run_dir
 
 
 def prediction_of(probability: str | Column = "fraud_probability",
@@ -40,86 +40,34 @@ def verdict_of(probability: str | Column = "fraud_probability",
 
 
 @dataclass
-class ForestScorer:
-    """Fixed dictionaries plus a stored forest, scored as one projection."""
+class PipelineScorer:
+    """An MLlib pipeline: the two dictionaries, the assembler and a random forest."""
 
-    type_labels: list[str]
-    device_labels: list[str]
-    trees: dict
-    _probability: Column | None = field(default=None, repr=False, compare=False)
+    model: PipelineModel
 
     @classmethod
-    def from_tables(cls, category_labels: DataFrame, forest_nodes: DataFrame) -> "ForestScorer":
+    def from_tables(cls, category_labels: DataFrame, forest_nodes: DataFrame) -> "PipelineScorer":
+        """A model stored as a table of dictionary labels and a table of forest nodes."""
         labels = dicts.saved_dictionaries(category_labels, ("transaction_type", "device_id"))
-        return cls(labels["transaction_type"], labels["device_id"], forest.load_nodes(forest_nodes))
+        encoders = [dicts.encoder(values, column) for column, values in labels.items()]
+        trees = forest.mllib_forest(forest_nodes, f"{run_dir(forest_nodes.sparkSession, 'stored_forest')}/forest")
+        return cls(PipelineModel(stages=[*encoders, vector_assembler(), trees]))
 
-    def encoders(self):
-        return (
-            dicts.encoder(self.type_labels, "transaction_type"),
-            dicts.encoder(self.device_labels, "device_id"),
-        )
+    @property
+    def forest(self) -> RandomForestClassificationModel:
+        return self.model.stages[-1]
 
     def encode(self, df: DataFrame) -> DataFrame:
-        return dicts.encode(df, *self.encoders())
-
-    def probability(self) -> Column:
-        if self._probability is None:
-            self._probability = forest.forest_probability(self.trees)
-        return self._probability
-
-    def score(self, usable: DataFrame, only_where: Column | None = None) -> DataFrame:
-        """Add slots f0..f9, ``fraud_probability`` and ``prediction``.
-
-        With ``only_where``, rows failing it keep every column but get no score,
-        so one pass can carry scored and unscorable rows together.
-        """
-        with_slots = self.encode(usable).select("*", *slot_columns())
-        p = self.probability()
-        if only_where is not None:
-            p = F.when(only_where, p)
-        # The probability leaves through a generator so that a later filter on
-        # it (alerts only, say) stays above the forest instead of copying the
-        # whole forest expression into the predicate.
-        scored = with_slots.select("*", F.inline(F.array(F.struct(p.alias("fraud_probability")))))
-        return scored.select("*", prediction_of().alias("prediction"))
-
-    def save(self, path: str) -> None:
-        """Save dictionaries (an MLlib pipeline) and forest nodes, replacing ``path``."""
-        spark = SparkSession.getActiveSession()
-        PipelineModel(stages=list(self.encoders())).write().overwrite().save(f"{path}/encoders")
-        rows = [
-            (t, n, d["left_child"], d["right_child"], d["feature_index"],
-             [float(v) for v in d["split_values"]], d["num_categories"],
-             [float(v) for v in d["impurity_stats"]])
-            for t, tree in self.trees.items() for n, d in tree.items()
-        ]
-        spark.createDataFrame(
-            rows,
-            "tree_id int, node_id int, left_child int, right_child int, feature_index int, "
-            "split_values array<double>, num_categories int, impurity_stats array<double>",
-        ).coalesce(1).write.mode("overwrite").parquet(f"{path}/forest")
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ForestScorer":
-        encoders = PipelineModel.load(f"{path}/encoders").stages
-        return cls(
-            list(encoders[0].labels),
-            list(encoders[1].labels),
-            forest.load_nodes(spark.read.parquet(f"{path}/forest")),
-        )
-
-
-@dataclass
-class PipelineScorer:
-    """A trained MLlib pipeline: indexers, assembler and random forest."""
-
-    model: PipelineModel
+        """Add the two encoded categories."""
+        return dicts.encode(df, *self.model.stages[:2])
 
-    def score(self, usable: DataFrame, only_where: Column | None = None) -> DataFrame:
+    def score(self, usable: DataFrame, only_where: Column | None = None, leaves: bool = False) -> DataFrame:
         """Add slots f0..f9, ``fraud_probability`` and ``prediction``.
 
+        The probability is the mean fraud share of the leaves that a row falls into.
         With ``only_where``, rows failing it keep every column but get no slots and no
-        score.  The model sees zeros for them, since it refuses missing values.
+        score.  The model sees zeros for them, since it refuses missing values.  With
+        ``leaves``, an array of the leaf in each tree is added too.
         """
         scorable = F.lit(True) if only_where is None else F.coalesce(only_where, F.lit(False))
         encoded = {"transaction_type_indexed", "device_id_indexed"}
@@ -127,15 +75,25 @@ class PipelineScorer:
             F.struct(*usable.columns).alias("_row"), scorable.alias("_scorable"), "transaction_type", "device_id",
             *[F.when(scorable, F.col(c)).otherwise(F.lit(0)).alias(c) for c in FEATURE_COLS if c not in encoded],
         )
+        model = self.model
+        if leaves:
+            model = PipelineModel(stages=[*model.stages[:-1], model.stages[-1].copy({model.stages[-1].leafCol: "_leaves"})])
         slots, known = vector_to_array("features"), F.col("_scorable")
-        return self.model.transform(rows).select(
+        share = vector_to_array("rawPrediction")[1] / F.lit(float(self.forest.getNumTrees))
+        scores = [F.when(known, share).alias("fraud_probability")]
+        if leaves:
+            scores.append(vector_to_array("_leaves").cast("array<int>").alias("leaves"))
+        # The scores leave through a generator, so that a later filter on them (alerts
+        # only, say) stays above the forest and doesn't score the rows a second time.
+        return model.transform(rows).select(
             "_row.*",
             *sorted(encoded, reverse=True),
             *[F.when(known, slots[i]).alias(s) for i, s in enumerate(SLOT_COLS)],
-            F.when(known, vector_to_array("probability")[1]).alias("fraud_probability"),
+            F.inline(F.array(F.struct(*scores))),
         ).withColumn("prediction", prediction_of())
 
     def save(self, path: str) -> None:
+        """Save the pipeline, replacing ``path``."""
         self.model.write().overwrite().save(path)
 
     @classmethod
@@ -144,11 +102,11 @@ class PipelineScorer:
 
 
 def score_transactions(scorer, raw: DataFrame, require_id: bool = False,
-                       require_label: bool = False) -> tuple[DataFrame, DataFrame]:
+                       require_label: bool = False, leaves: bool = False) -> tuple[DataFrame, DataFrame]:
     """Derive row features, set aside unusable rows, score the rest.
 
     Returns (scored rows, rejected rows with a reason).
     """
     featured = with_row_features(raw)
     usable, rejects = split_usable(featured, require_id=require_id, require_label=require_label)
-    return scorer.score(usable), rejects
+    return scorer.score(usable, leaves=leaves), rejects

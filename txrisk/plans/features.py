@@ -12,7 +12,6 @@ from txrisk import tables
 from txrisk.functions import features as feat
 from txrisk.operators import dictionaries as dicts
 from txrisk.operators.assembly import slot_columns, split_usable
-from txrisk.operators.scoring import ForestScorer
 from txrisk.operators.split import fold_of, split_bucket, split_name, with_split
 from txrisk.plans.io import write_parquet
 from txrisk.schema import DEVICE_CAP, TRAIN_BUCKETS
@@ -201,10 +200,10 @@ def feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = dicts.saved_dictionaries(
         tables.read_table(spark, data_dir, "category_labels"), ("transaction_type", "device_id")
     )
-    scorer = ForestScorer(labels["transaction_type"], labels["device_id"], trees={})
+    encoders = [dicts.encoder(values, column) for column, values in labels.items()]
     featured = feat.with_row_features(tables.read_table(spark, data_dir, "new_payments"))
     usable, _ = split_usable(featured)
-    return scorer.encode(usable).select("transaction_id", *slot_columns())
+    return dicts.encode(usable, *encoders).select("transaction_id", *slot_columns())
 
 
 def training_rows(payments: DataFrame, encoders) -> tuple[DataFrame, DataFrame]:

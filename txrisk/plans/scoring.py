@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from txrisk import tables
 from txrisk.functions import features as feat
 from txrisk.operators import forest, metrics
-from txrisk.operators.scoring import ForestScorer, score_transactions, verdict_of
+from txrisk.operators.scoring import PipelineScorer, score_transactions, verdict_of
 from txrisk.operators.split import split_bucket
 from txrisk.plans.io import write_parquet
 from txrisk.schema import ALERT_THRESHOLD, DECISION_THRESHOLD, SLOT_COLS, TRAIN_BUCKETS
 
 
-def stored_scorer(spark: SparkSession, data_dir: str) -> ForestScorer:
+def stored_scorer(spark: SparkSession, data_dir: str) -> PipelineScorer:
     """The stored dictionaries and forest of a data folder."""
-    return ForestScorer.from_tables(
+    return PipelineScorer.from_tables(
         tables.read_table(spark, data_dir, "category_labels"),
         tables.read_table(spark, data_dir, "forest_nodes"),
     )
@@ -99,7 +99,7 @@ def model_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer.save(path)
     scorer.save(path)
     with tables.fresh_session(spark) as fresh:
-        reloaded = ForestScorer.load(fresh, path)
+        reloaded = PipelineScorer.load(fresh, path)
         scored, _ = score_transactions(reloaded, tables.read_table(fresh, data_dir, "new_payments"))
         return scored.select("transaction_id", "prediction", "fraud_probability")
 
