@@ -37,10 +37,11 @@ def mllib_forest(nodes: DataFrame, path: str) -> RandomForestClassificationModel
         F.col("raw_count").alias("rawCount"), "gain", F.col("left_child").alias("leftChild"),
         F.col("right_child").alias("rightChild"), split.alias("split"),
     )
-    nodes.distinct().select(F.col("tree_id").alias("treeID"), node.alias("nodeData")).write.mode("overwrite").parquet(f"{path}/data")
-    trees = sorted(r["treeID"] for r in spark.read.parquet(f"{path}/data").select("treeID").distinct().collect())
+    # a model is small: one file per table, written without a shuffle
+    nodes.coalesce(1).distinct().select(F.col("tree_id").alias("treeID"), node.alias("nodeData")).write.mode("overwrite").parquet(f"{path}/data")
+    trees = nodes.agg(F.sort_array(F.collect_set("tree_id"))).first()[0]
     about = [(t, _metadata("DecisionTreeClassificationModel", f"tree_{t}", spark.version), 1.0) for t in trees]
-    spark.createDataFrame(about, "_1 int, _2 string, _3 double").write.mode("overwrite").parquet(f"{path}/treesMetadata")
+    spark.createDataFrame(about, "_1 int, _2 string, _3 double").coalesce(1).write.mode("overwrite").parquet(f"{path}/treesMetadata")
     forest = _metadata("RandomForestClassificationModel", "stored_forest", spark.version,
                        numFeatures=len(FEATURE_COLS), numClasses=2, numTrees=len(trees))
     spark.createDataFrame([(forest,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/metadata")
