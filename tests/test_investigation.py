@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from txrisk.operators import behaviour
 from txrisk.operators.behaviour import account_behaviour
 from txrisk.operators.components import connected_components
 from txrisk.operators.forest import mllib_forest
@@ -86,6 +87,19 @@ def test_behaviour_matches_a_plain_version(spark):
     assert account_behaviour(**{s: df.where("false") for s, df in frames.items()}).isEmpty()
 
 
+def test_behaviour_sorts_the_timeline_once(spark, monkeypatch):
+    sorts, totals = [], behaviour.running_totals
+    monkeypatch.setattr(behaviour, "running_totals", lambda *a: sorts.append(a) or totals(*a))
+    at = datetime.datetime(2026, 1, 5, 12)
+    rows = [(i, "a", at + datetime.timedelta(hours=i), "d", 1.0) for i in range(3)]
+    df = spark.createDataFrame(
+        rows, "transaction_id long, account_id string, transaction_time timestamp_ntz, device_id string, amount double"
+    )
+    got = account_behaviour(history=df).orderBy("transaction_id").collect()
+    assert [r["seconds_since_previous"] for r in got] == [None, 3600, 3600]
+    assert len(sorts) == 1
+
+
 @pytest.fixture(scope="module")
 def small_dir(data_root):
     return os.path.join(data_root, "sf0.01")

@@ -30,8 +30,12 @@ def without_repeats(df: DataFrame) -> DataFrame:
 
 
 def _day_sums(moments: DataFrame) -> DataFrame:
-    """(account_id, transaction_time, payments_24h, amount_24h, previous) per moment of an account."""
-    sums = ["n", "exact", "large"]
+    """(account_id, transaction_time, nth, payments_24h, amount_24h) per moment of an account.
+
+    ``nth`` is how many earlier moments the account has.
+    """
+    moments = moments.withColumn("moment", F.lit(1).cast("long"))
+    sums = ["n", "exact", "large", "moment"]
     start = moments.select(
         "account_id", (F.col("transaction_time") - F.expr("interval 24 hours")).alias("at"), F.lit(False).alias("is_payment"),
         "transaction_time", *[F.lit(0).cast(moments.schema[c].dataType).alias(c) for c in sums],
@@ -43,6 +47,7 @@ def _day_sums(moments: DataFrame) -> DataFrame:
     totals = running_totals(marks, ["account_id"], ["at", "is_payment"], sums)
     sign = F.when(F.col("is_payment"), 1).otherwise(-1)
     within = totals.groupBy("account_id", "transaction_time").agg(
+        F.max(F.when(F.col("is_payment"), F.col("moment_before"))).alias("nth"),
         F.sum(sign * F.col("n_before")).cast("long").alias("payments_24h"),
         # the two totals are subtracted as they are, so an empty day gives exactly 0
         (F.max(F.when(F.col("is_payment"), F.col("exact_before")))
@@ -50,17 +55,13 @@ def _day_sums(moments: DataFrame) -> DataFrame:
         (F.max(F.when(F.col("is_payment"), F.col("large_before")))
          - F.max(F.when(~F.col("is_payment"), F.col("large_before")))).alias("large"),
     )
-    return within.select("account_id", "transaction_time", "payments_24h", (F.col("exact") + F.col("large")).alias("amount_24h"))
+    return within.select("account_id", "transaction_time", "nth", "payments_24h", (F.col("exact") + F.col("large")).alias("amount_24h"))
 
 
-def _previous_moments(moments: DataFrame) -> DataFrame:
-    """(account_id, transaction_time, previous) for every moment that has an earlier one."""
-    nth = running_totals(
-        moments.select("account_id", "transaction_time", F.lit(1).cast("long").alias("one")),
-        ["account_id"], ["transaction_time"], ["one"],
-    ).select("account_id", "transaction_time", F.col("one_before").alias("nth"))
-    earlier = nth.select("account_id", F.col("transaction_time").alias("previous"), (F.col("nth") + 1).alias("nth"))
-    return nth.join(earlier, ["account_id", "nth"]).select("account_id", "transaction_time", "previous")
+def _with_previous(moments: DataFrame) -> DataFrame:
+    """Add ``previous``, the moment before each one of the same account, by their places ``nth``."""
+    earlier = moments.select("account_id", F.col("transaction_time").alias("previous"), (F.col("nth") + 1).alias("nth"))
+    return moments.join(earlier, ["account_id", "nth"], "left").drop("nth")
 
 
 def account_behaviour(**sources: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def account_behaviour(**sources: DataFrame) -> DataFrame:
     ).checkpoint()
     first_use = rows.where("device_id is not null").groupBy("account_id", "device_id").agg(F.min("transaction_time").alias("first_use"))
     key = ["account_id", "transaction_time"]
-    before = _day_sums(moments).join(_previous_moments(moments), key, "left")
+    before = _with_previous(_day_sums(moments).checkpoint())
     return rows.join(before, key).join(first_use, ["account_id", "device_id"], "left").select(
         "source", "transaction_id", *key, "payments_24h", "amount_24h",
         (F.timestamp_diff("MICROSECOND", F.col("previous"), F.col("transaction_time")) / F.lit(1e6)).alias("seconds_since_previous"),
