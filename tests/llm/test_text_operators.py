@@ -3,6 +3,7 @@
 import os
 import random
 import sys
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ from corpus import SCHEMA, corpus, sentence, varied
 from txrisk.llm.decontamination import contaminated
 from txrisk.llm.lines import SIMILARITY, links_between_components, may_be_similar, shingle_hashes, similar, similar_texts, sketches, without_near_lines
 from txrisk.llm.privacy import assign_surrogates, entities, with_surrogates
-from txrisk.llm.sampling import with_sampled_pieces
+from txrisk.llm.sampling import Pieces, default_model, sample_pieces, with_sampled_pieces
 
 
 def test_near_lines_keep_only_the_first(spark):
@@ -131,6 +132,19 @@ def test_sampled_pieces_decode_exactly_and_repeat(spark):
     assert {i: r["pieces"] for i, r in first.items()} == again != other
 
 
+def test_sampling_a_long_text_takes_little_memory():
+    pieces, rng = Pieces(default_model(), 1.0), random.Random(5)
+    text = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 10))) for _ in range(40_000))
+    tracemalloc.start()
+    try:
+        (ids,) = sample_pieces([text], np.array([7], np.uint64), pieces)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert b"".join(pieces.raw[i] for i in ids).decode() == " " + text
+    assert peak < 190 * len(text)
+
+
 def test_surrogates_are_consistent_distinct_and_leave_the_rest(spark):
     # personal data made up for this test
     texts = {

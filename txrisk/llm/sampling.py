@@ -60,7 +60,7 @@ class Pieces:
         ranks = np.array([-vocabulary.get_score(i) for i in known.values()])
         order = np.argsort(hashes)
         self.hashes = hashes[order]
-        self.ids = np.fromiter(known.values(), np.int64)[order]
+        self.ids = np.fromiter(known.values(), np.int32)[order]
         self.log_p = -sharpness * np.log(ranks[order] + 10)
         self.fallback = -sharpness * np.log(10.0 * size)
         # where the hashes that start with the same 20 bits begin, and how many there are at most
@@ -94,14 +94,19 @@ class Pieces:
                 where = np.minimum(where + (self.hashes[where] < wanted), len(self.hashes) - 1)
             same = self.hashes[where] == wanted
             maybe, where = maybe[same], where[same]
-            found.append((at[maybe], np.full(len(maybe), length), self.ids[where], self.log_p[where]))
+            found.append(self._edge(at[maybe], length, self.ids[where], self.log_p[where]))
             if length == 1:  # characters that the vocabulary lacks are written as bytes
                 other = np.ones(len(at), bool)
                 other[maybe] = False
                 lone = at[other]
-                found.append((lone, np.ones(len(lone), int), np.full(len(lone), -1), np.full(len(lone), self.fallback)))
+                found.append(self._edge(lone, 1, np.full(len(lone), -1, np.int32), np.full(len(lone), self.fallback)))
         return tuple(np.concatenate(x) for x in zip(*found))
 
+    @staticmethod
+    def _edge(at: np.ndarray, length: int, ids: np.ndarray, log_p: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Edges from the places ``at``; a pass has millions of them, so their numbers take 32 bits."""
+        return at.astype(np.int32), np.full(len(at), length, np.int32), ids, log_p
+
 
 @lru_cache(maxsize=2)
 def _pieces(model: bytes, sharpness: float) -> Pieces:
@@ -144,11 +149,19 @@ def _sample_stretches(
     left = np.repeat(ends, lengths) - np.arange(len(points))
     start, length, ids, log_p = pieces.edges(points, left)
     # a stretch of n characters has n + 1 nodes, so that neighbours share none
-    shift = np.repeat(np.arange(len(distinct)), lengths)[start]
-    source, target = start + shift, start + shift + length
-    depth = start + length - (np.repeat(ends - lengths, lengths))[start]
+    source = start + np.repeat(np.arange(len(distinct), dtype=np.int32), lengths)[start]
+    target = source + length
+    depth = start + length - np.repeat((ends - lengths).astype(np.int32), lengths)[start]
+    del length
     order = np.lexsort((target, depth))
-    source, target, ids, log_p, start, depth = (x[order] for x in (source, target, ids, log_p, start, depth))
+    # one after the other, so that only one of the unsorted copies is held beside its sorted one
+    source = source[order]
+    target = target[order]
+    ids = ids[order]
+    log_p = log_p[order]
+    start = start[order]
+    depth = depth[order]
+    del order
     forward = np.zeros(len(points) + len(distinct))
     levels = np.flatnonzero(np.r_[True, depth[1:] != depth[:-1]])
     nodes = np.flatnonzero(np.r_[True, target[1:] != target[:-1]])
@@ -158,8 +171,10 @@ def _sample_stretches(
         weight[low:high] = forward[source[low:high]] + log_p[low:high]
         own = nodes[in_level[k] : in_level[k + 1]]
         forward[target[own]] = np.logaddexp.reduceat(weight[low:high], own - low)
+    del log_p, depth
     # probabilities of the pieces that end at one node add up to 1, so one running sum serves all
-    running = np.cumsum(np.exp(weight - forward[target]))
+    weight -= forward[target]
+    running = np.cumsum(np.exp(weight, out=weight), out=weight)
     rank = np.zeros(len(forward), np.int64)
     rank[target[nodes]] = np.arange(len(nodes))
     last = np.r_[nodes[1:], len(source)] - 1
