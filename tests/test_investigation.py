@@ -87,6 +87,18 @@ def test_behaviour_matches_a_plain_version(spark):
     assert account_behaviour(**{s: df.where("false") for s, df in frames.items()}).isEmpty()
 
 
+def test_repeated_rows_are_found_in_one_read(spark, tmp_path):
+    rows = [(1, None, 5.0, "a"), (1, 5.0, None, "a"), (1, NAN, 0.0, None), (1, NAN, -0.0, None), (1, 5.0, None, "a "), (None, None, None, None)]
+    spark.createDataFrame(rows * 3, "i long, x double, y double, s string").repartition(5).write.parquet(str(tmp_path / "rows"))
+    got = behaviour.without_repeats(spark.read.parquet(str(tmp_path / "rows")))
+    assert Counter(str(tuple(r)) for r in got.collect()) == Counter(
+        ["(1, None, 5.0, 'a')", "(1, 5.0, None, 'a')", "(1, nan, 0.0, None)", "(1, 5.0, None, 'a ')", "(None, None, None, None)"]
+    )
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert "ExistingRDD" not in plan  # nothing was read beforehand to find the repeats
+
+
 def test_behaviour_sorts_the_timeline_once(spark, monkeypatch):
     sorts, totals = [], behaviour.running_totals
     monkeypatch.setattr(behaviour, "running_totals", lambda *a: sorts.append(a) or totals(*a))

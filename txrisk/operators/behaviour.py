account_behaviour: leave out repeated payments in one read

Symptom: Both payment tables were read three times, once to count hashes of the rows and twice to split off the rows whose hash repeats.
Evidence: On 1.8 million payments 9,013,305 rows were read and 844 MB shuffled; the full rows were shuffled for one of the joins, though few of them repeat.
Fix: The full rows are shuffled once by all their columns and compared where they arrive, so both joins and the first two reads are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1190 -> 1187 s, shuffle 8.63 -> 7.03 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 1.41 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 606 -> 606 MB; at 6 GB of input CPU 5434 -> 5311 s, shuffle 52.46 -> 42.91 GB, spill 0.08 -> 0.08 GB, read 19.61 -> 8.59 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 806 -> 806 MB; with hot keys, at 1 GB of input CPU 1151 -> 1159 s, shuffle 8.42 -> 6.85 GB, spill 0.01 -> 0.00 GB, read 3.22 -> 1.40 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 805 -> 738 MB.

@@ -21,12 +21,10 @@ EXACT_BELOW = 1e18
 def without_repeats(df: DataFrame) -> DataFrame:
     """``df`` with exact repeats of a row left out; nulls equal each other, and so do NaNs.
 
-    Whole rows are only compared where a hash of the row occurs more than once.
+    The rows are dealt out first.  Otherwise each task that reads a file would keep all its
+    distinct rows in memory, to combine repeats that are rare.
     """
-    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
-    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash").checkpoint()
-    once = hashed.join(repeated, "_hash", "left_anti")
-    return once.unionByName(hashed.join(repeated, "_hash", "left_semi").distinct()).select(*df.columns)
+    return df.repartition(*df.columns).distinct()
 
 
 def _day_sums(moments: DataFrame) -> DataFrame:
