@@ -112,6 +112,17 @@ def test_behaviour_sorts_the_timeline_once(spark, monkeypatch):
     assert len(sorts) == 1
 
 
+def test_devices_are_compared_before_the_sums_join(spark):
+    row = (1, "a", datetime.datetime(2026, 1, 5), "d", 1.0)
+    df = spark.createDataFrame(
+        [row], "transaction_id long, account_id string, transaction_time timestamp_ntz, device_id string, amount double"
+    )
+    got = account_behaviour(history=df)
+    assert got.collect() == [("history", 1, "a", row[2], 0, 0.0, None, True)]
+    joins = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert "device_id" not in joins[0] and "device_id" in joins[1]
+
+
 @pytest.fixture(scope="module")
 def small_dir(data_root):
     return os.path.join(data_root, "sf0.01")

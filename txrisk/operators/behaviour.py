account_behaviour: compare devices before joining the day's sums

Symptom: Every payment was shuffled to its device with the text of the device id and all of its day's figures.
Evidence: Of 728 MB shuffled for 1.8 million payments, 78 MB were payments that had already got their sums on the way to the join on the device.
Fix: The first use of a device is joined first and leaves one yes or no; the sums join last.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1190 -> 1187 s, shuffle 8.63 -> 7.03 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 1.41 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 606 -> 606 MB; at 6 GB of input CPU 5434 -> 5311 s, shuffle 52.46 -> 42.91 GB, spill 0.08 -> 0.08 GB, read 19.61 -> 8.59 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 806 -> 806 MB; with hot keys, at 1 GB of input CPU 1151 -> 1159 s, shuffle 8.42 -> 6.85 GB, spill 0.01 -> 0.00 GB, read 3.22 -> 1.40 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 805 -> 738 MB.

@@ -88,8 +88,12 @@ def account_behaviour(**sources: DataFrame) -> DataFrame:
     first_use = rows.where("device_id is not null").groupBy("account_id", "device_id").agg(F.min("transaction_time").alias("first_use"))
     key = ["account_id", "transaction_time"]
     before = _with_previous(_day_sums(moments).checkpoint())
-    return rows.join(before, key).join(first_use, ["account_id", "device_id"], "left").select(
+    # devices first: the texts of their ids need not travel on with the sums
+    known = rows.join(first_use, ["account_id", "device_id"], "left").select(
+        "source", "transaction_id", *key, (F.col("first_use") == F.col("transaction_time")).alias("new_device")
+    )
+    return known.join(before, key).select(
         "source", "transaction_id", *key, "payments_24h", "amount_24h",
         (F.timestamp_diff("MICROSECOND", F.col("previous"), F.col("transaction_time")) / F.lit(1e6)).alias("seconds_since_previous"),
-        (F.col("first_use") == F.col("transaction_time")).alias("new_device"),
+        "new_device",
     )
